@@ -1,0 +1,19 @@
+"""Join helpers that broadcast a side only when its size is known to be small."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast by ``join_small``.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with a side expected to be small.
+
+    The small side is counted first. Within ``limit`` rows it is broadcast, so the big side is
+    joined where it lies without a shuffle; above it the join falls back to Spark's choice
+    (a shuffled sort-merge join, re-planned by adaptive execution at run time).
+    """
+    if small.limit(limit + 1).count() <= limit:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
