@@ -210,3 +210,38 @@ def lake_gold_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def lake_log_to_gold(spark: SparkSession, root: str) -> DataFrame:
     """The fare flow from topic to raw, refined and summary folders in one call."""
     return lake_plans.run_lake(spark, _log(root, "fare_log"), new_workspace(spark, "lake"))
+
+
+# Reference SQL (DuckDB) for the jobs whose end state it can state exactly ---------------------
+
+_TOUCHED_DAYS = """(SELECT CAST(tpep_pickup_datetime AS DATE) FROM ride_silver
+  WHERE tpep_pickup_datetime IS NOT NULL
+    AND id > COALESCE((SELECT MAX(last_processed_id) FROM progress_marks WHERE pipeline_name = 'gold'), 0))"""
+
+_DAILY = """SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, COUNT(*) AS total_trips,
+       SUM(total_amount) AS total_revenue, AVG(fare_amount) AS average_fare,
+       AVG(trip_distance) AS average_trip_distance, AVG(tip_amount) AS average_tip,
+       SUM(passenger_count) AS total_passengers
+FROM ride_silver WHERE tpep_pickup_datetime IS NOT NULL"""
+
+GOLD_INCREMENTAL_REFRESH_SQL = f"""
+SELECT * FROM daily_gold WHERE trip_date NOT IN {_TOUCHED_DAYS}
+UNION ALL
+{_DAILY} AND CAST(tpep_pickup_datetime AS DATE) IN {_TOUCHED_DAYS} GROUP BY 1
+"""
+
+UPSERT_DAILY_GOLD_SQL = f"""
+WITH u AS ({_DAILY} GROUP BY 1)
+SELECT * FROM daily_gold WHERE trip_date NOT IN (SELECT trip_date FROM u)
+UNION ALL
+SELECT * FROM u
+"""
+
+FILE_LANDING_SQL = """
+SELECT DISTINCT * FROM trip_files
+"""
+
+SILVER_DAY_PARTITIONED_WRITE_SQL = """
+SELECT *, CAST(tpep_pickup_datetime AS DATE) AS trip_date FROM ride_silver
+"""
+

@@ -315,3 +315,85 @@ def first_trips(spark: SparkSession, root: str) -> DataFrame:
     from tripflow.operators.publish import first_rows
 
     return first_rows(table(spark, root, "trip_files").distinct(), 1000, ["source_file", "row_in_file"])
+
+
+# Reference SQL (DuckDB) for the queries above that it can state exactly ----------------------
+
+_BRONZE_MARKS = "(SELECT log_partition, last_processed_offset, kafka_generation FROM progress_marks WHERE pipeline_name = 'bronze' AND log_partition IS NOT NULL)"
+_GOLD_MARK = "COALESCE((SELECT MAX(last_processed_id) FROM progress_marks WHERE pipeline_name = 'gold'), 0)"
+_SILVER_MARK = "COALESCE((SELECT MAX(last_processed_id) FROM progress_marks WHERE pipeline_name = 'silver'), 0)"
+
+PENDING_LOG_ROWS_SQL = f"""
+SELECT l.*, COALESCE(m.last_processed_offset, 0) AS mark
+FROM ride_log l LEFT JOIN {_BRONZE_MARKS} m ON m.log_partition = l."partition"
+WHERE l."offset" >= COALESCE(m.last_processed_offset, 0)
+"""
+
+OFFSET_RANGE_SCAN_SQL = f"""
+SELECT l.*
+FROM ride_log l LEFT JOIN {_BRONZE_MARKS} m ON m.log_partition = l."partition"
+WHERE l."offset" >= COALESCE(m.last_processed_offset, 0)
+"""
+
+RESET_DETECTION_SQL = f"""
+WITH b AS (SELECT "partition", MIN("offset") AS first_offset, MAX("offset") + 1 AS end_offset FROM ride_log GROUP BY 1),
+j AS (
+  SELECT COALESCE(b."partition", m.log_partition) AS "partition", b.first_offset, b.end_offset,
+         COALESCE(m.last_processed_offset, 0) AS mark, COALESCE(m.kafka_generation, 1) AS g
+  FROM b FULL OUTER JOIN {_BRONZE_MARKS} m ON b."partition" = m.log_partition),
+s AS (SELECT MAX(g) AS g, BOOL_OR(mark > 0 AND end_offset IS NOT NULL AND end_offset < mark) AS r FROM j)
+SELECT j."partition",
+       CASE WHEN s.r THEN j.first_offset WHEN j.mark > 0 THEN j.mark ELSE j.first_offset END AS start_offset,
+       CAST(CASE WHEN s.r THEN s.g + 1 ELSE s.g END AS INTEGER) AS generation,
+       s.r AS reset
+FROM j, s WHERE j.end_offset IS NOT NULL
+"""
+
+LOADED_KEYS_SQL = f"""
+WITH g AS (SELECT COALESCE(MAX(kafka_generation), 1) AS g FROM {_BRONZE_MARKS} x),
+w AS (SELECT l."partition", COALESCE(MAX(m.last_processed_offset), 0) AS lo, MAX(l."offset") AS hi
+      FROM ride_log l LEFT JOIN {_BRONZE_MARKS} m ON m.log_partition = l."partition" GROUP BY 1)
+SELECT DISTINCT b.kafka_generation, b.kafka_partition, b.kafka_offset
+FROM ride_bronze b JOIN w ON b.kafka_partition = w."partition", g
+WHERE b.kafka_generation = g.g AND b.kafka_offset BETWEEN w.lo AND w.hi
+"""
+
+KEYSET_PAGE_SQL = f"""
+SELECT * FROM ride_bronze WHERE id > {_SILVER_MARK} ORDER BY id LIMIT 50000
+"""
+
+ID_RANGE_SLICE_SQL = f"""
+WITH s AS (SELECT id, tpep_pickup_datetime FROM ride_silver
+           WHERE id > {_GOLD_MARK} AND id <= {_GOLD_MARK} + 50000)
+SELECT id, tpep_pickup_datetime, (SELECT MAX(id) FROM s) AS range_max FROM s
+"""
+
+AFFECTED_HISTORY_SQL = f"""
+SELECT s.*, CAST(s.tpep_pickup_datetime AS DATE) AS trip_date
+FROM ride_silver s
+WHERE s.tpep_pickup_datetime IS NOT NULL
+  AND CAST(s.tpep_pickup_datetime AS DATE) IN (
+      SELECT CAST(tpep_pickup_datetime AS DATE) FROM ride_silver
+      WHERE tpep_pickup_datetime IS NOT NULL AND id > {_GOLD_MARK})
+"""
+
+GOLD_RECONCILIATION_SQL = f"""
+WITH c AS ({DAILY_SUMMARY_SQL})
+SELECT COALESCE(g.trip_date, c.trip_date) AS trip_date,
+       g.total_trips AS stored_trips, c.total_trips AS computed_trips,
+       g.total_revenue AS stored_revenue, c.total_revenue AS computed_revenue,
+       CASE WHEN g.trip_date IS NULL THEN 'missing'
+            WHEN c.trip_date IS NULL THEN 'orphan'
+            WHEN g.total_trips = c.total_trips AND (
+                 (g.total_revenue IS NULL AND c.total_revenue IS NULL)
+              OR (isnan(g.total_revenue) AND isnan(c.total_revenue))
+              OR (NOT isnan(g.total_revenue) AND NOT isnan(c.total_revenue)
+                  AND abs(g.total_revenue - c.total_revenue) <= 1e-9 * greatest(abs(g.total_revenue), abs(c.total_revenue))))
+            THEN 'same' ELSE 'differs' END AS status
+FROM daily_gold g FULL OUTER JOIN c ON g.trip_date = c.trip_date
+"""
+
+FIRST_TRIPS_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM trip_files) ORDER BY source_file, row_in_file LIMIT 1000
+"""
+
