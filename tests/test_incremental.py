@@ -108,3 +108,14 @@ def test_gold_upsert_keeps_other_days_and_is_idempotent(spark, lake):
     assert not lake.gold.upsert(new.where(F.lit(False)))
     got = {r.trip_date: r.total_trips for r in lake.gold.read().collect()}
     assert got == {dt.date(2023, 1, 1): 9, dt.date(2024, 1, 1): 3}
+
+
+def test_page_upper_id_matches_sorting(spark):
+    from tripflow.operators.ids import page_upper_id
+
+    ids = sorted(set(list(range(5, 300, 7)) + list(range(10_000, 10_050)) + [99_999, 500_000]))
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    for after, size, bucket in ((0, 10, 16), (4, 1, 16), (40, 100, 8), (290, 40, 1024), (10_049, 5, 16), (500_000, 3, 16)):
+        above = [i for i in ids if i > after]
+        want = above[min(size, len(above)) - 1] if above else None
+        assert page_upper_id(df, after, size, bucket_ids=bucket) == want

@@ -50,16 +50,29 @@ def above_mark(df: DataFrame, mark: Column | int, col: str = "id") -> DataFrame:
     return df.where(F.col(col) > m)
 
 
-def page_upper_id(df: DataFrame, after: int, size: int, col: str = "id") -> int | None:
+def page_upper_id(df: DataFrame, after: int, size: int, col: str = "id", bucket_ids: int = 1 << 16) -> int | None:
     """The largest id of the next keyset page: the ``size`` smallest ids above ``after``.
 
-    Only the id column takes part, so the top-k that ends in one task carries ``size`` longs,
-    never whole rows; the page itself is then read as an id range in parallel.
+    Exact and distributed: ids above ``after`` are counted per bucket of ``bucket_ids``
+    consecutive ids (one small row per bucket), a running count over the buckets finds the
+    bucket in which the page ends, and only that bucket's ids (at most ``bucket_ids`` of them)
+    are ranked to find the last one. No task ever gathers the page's rows.
     Returns None when no id lies above ``after``.
     """
-    ids = df.where(F.col(col) > F.lit(after)).select(col).orderBy(col).limit(size)
-    row = ids.agg(F.max(col).alias("hi")).collect()[0]
-    return row["hi"]
+    ids = df.where(F.col(col) > F.lit(after)).select(F.col(col).alias("_id"))
+    bucket = F.floor((F.col("_id") - F.lit(after) - 1) / F.lit(bucket_ids)).cast("long")
+    counts = ids.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_total = counts.withColumn("_upto", F.sum("_n").over(running))
+    last = with_total.where(F.col("_upto") >= F.lit(size)).orderBy("_b").limit(1).collect()
+    if not last:
+        top = ids.agg(F.max("_id").alias("hi")).collect()[0]["hi"]
+        return top
+    b, n, upto = last[0]["_b"], last[0]["_n"], last[0]["_upto"]
+    rank = size - (upto - n)
+    lo = after + b * bucket_ids
+    inside = ids.where((F.col("_id") > F.lit(lo)) & (F.col("_id") <= F.lit(lo + bucket_ids)))
+    return inside.orderBy("_id").limit(int(rank)).agg(F.max("_id").alias("hi")).collect()[0]["hi"]
 
 
 def keyset_page(df: DataFrame, after: int, size: int, col: str = "id") -> DataFrame:

@@ -89,12 +89,17 @@ def resume_points(bounds: DataFrame, marks: DataFrame, force_new_generation: boo
     )
 
 
-def in_range(log: DataFrame, ranges: DataFrame, start: str = "start_offset", end: str | None = "end_offset") -> DataFrame:
+def in_range(
+    log: DataFrame, ranges: DataFrame, start: str = "start_offset", end: str | None = "end_offset", min_offset: int | None = None
+) -> DataFrame:
     """Log rows whose offset lies in their partition's [start, end) range; end NULL: open.
 
-    ``ranges`` has one row per partition and is broadcast; the lowest start is also applied
-    as a plain filter so Parquet row groups below it are skipped.
+    ``ranges`` has one row per partition and is broadcast. ``min_offset``, the lowest start
+    when the caller knows it, is also applied as a plain filter that reaches the Parquet
+    scan, so row groups below it are skipped.
     """
+    if min_offset is not None:
+        log = log.where(F.col("offset") >= F.lit(min_offset))
     cols = ["partition", start] + ([end] if end else [])
     r = ranges.select(*cols).withColumnRenamed(start, "_lo")
     if end:

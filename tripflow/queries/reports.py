@@ -314,7 +314,9 @@ def first_trips(spark: SparkSession, root: str) -> DataFrame:
     """The first 1,000 distinct trips in file order (source_file, then row_in_file)."""
     from tripflow.operators.publish import first_rows
 
-    return first_rows(table(spark, root, "trip_files").distinct(), 1000, ["source_file", "row_in_file"])
+    # Rows equal in (source_file, row_in_file) are whole-row copies, so those two keys suffice.
+    files = table(spark, root, "trip_files").dropDuplicates(["source_file", "row_in_file"])
+    return first_rows(files, 1000, ["source_file", "row_in_file"])
 
 
 # Reference SQL (DuckDB) for the queries above that it can state exactly ----------------------
