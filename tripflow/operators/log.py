@@ -204,3 +204,17 @@ def load_stats(log: DataFrame, marks: DataFrame, bronze: DataFrame, generation:
         F.count(F.when(is_new, 1)).alias("rows_new"),
         F.countDistinct(day).alias("days_touched"),
     )
+
+
+def partition_lag(log: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per log partition: end offset, mark, distinct records at or past it, oldest such time."""
+    m = marks.groupBy("partition").agg(F.max("mark").alias("mark"))
+    d = log.select("partition", "offset", "timestamp").dropDuplicates(["partition", "offset"])
+    j = d.join(F.broadcast(m), "partition", "left").withColumn("mark", F.coalesce(F.col("mark"), F.lit(0)).cast("long"))
+    waiting = F.col("offset") >= F.col("mark")
+    return j.groupBy("partition").agg(
+        (F.max("offset") + 1).alias("end_offset"),
+        F.max("mark").alias("mark"),
+        F.count(F.when(waiting, 1)).alias("pending_records"),
+        F.min(F.when(waiting, F.col("timestamp"))).alias("oldest_pending"),
+    )

@@ -55,3 +55,13 @@ def global_summary(df: DataFrame, measure: str = "fare") -> DataFrame:
         F.sum(measure).alias("total_fare"),
         F.avg(measure).alias("avg_fare"),
     )
+
+
+def zone_daily_demand(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and mean fare per pickup day and pickup zone (NULL zone kept as a group)."""
+    days = with_trip_date(trips.where(F.col("tpep_pickup_datetime").isNotNull()))
+    return days.groupBy("trip_date", "pulocationid").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.avg("fare_amount").alias("average_fare"),
+    )

@@ -399,3 +399,44 @@ FIRST_TRIPS_SQL = """
 SELECT * FROM (SELECT DISTINCT * FROM trip_files) ORDER BY source_file, row_in_file LIMIT 1000
 """
 
+
+
+# Monitoring ------------------------------------------------------------------------------
+
+
+def partition_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per log partition: end offset, bronze mark, records not yet loaded, oldest waiting time.
+
+    The load's backlog: distinct offsets at or past the partition's mark (missing or NULL: 0)
+    and the earliest broker time among them (NULL when nothing waits).
+    """
+    return log.partition_lag(table(spark, root, "ride_log"), _marks(spark, root))
+
+
+PARTITION_LAG_SQL = f"""
+WITH l AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM ride_log),
+m AS (SELECT log_partition, MAX(last_processed_offset) AS mark FROM {_BRONZE_MARKS} x GROUP BY 1)
+SELECT l."partition", MAX(l."offset") + 1 AS end_offset, COALESCE(MAX(m.mark), 0) AS mark,
+       COUNT(DISTINCT CASE WHEN l."offset" >= COALESCE(m.mark, 0) THEN l."offset" END) AS pending_records,
+       MIN(CASE WHEN l."offset" >= COALESCE(m.mark, 0) THEN l."timestamp" END) AS oldest_pending
+FROM l LEFT JOIN m ON m.log_partition = l."partition"
+GROUP BY 1
+"""
+
+
+def zone_daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup day and pickup zone: trips, revenue and mean fare of the typed trips.
+
+    One zone takes a large share of all trips; the aggregation is partial per task before the
+    shuffle, so that zone costs one row per task and day, not one task for all its trips.
+    """
+    return summaries.zone_daily_demand(table(spark, root, "ride_silver"))
+
+
+ZONE_DAILY_DEMAND_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, pulocationid,
+       COUNT(*) AS trips, SUM(total_amount) AS revenue, AVG(fare_amount) AS average_fare
+FROM ride_silver
+WHERE tpep_pickup_datetime IS NOT NULL
+GROUP BY 1, 2
+"""

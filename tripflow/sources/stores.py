@@ -11,7 +11,7 @@
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,13 +131,18 @@ class ProgressStore:
         return _read(self.spark, self.path, schema)
 
     def current(self) -> DataFrame:
-        """The progress table: the latest row of every (pipeline_name, log_partition)."""
-        key = Window.partitionBy("pipeline_name", "log_partition").orderBy(F.col("seq").desc())
+        """The progress table: the latest row of every (pipeline_name, log_partition).
+
+        A ``max_by`` aggregation keyed by stage and log partition: partial aggregates are
+        combined after the shuffle, so no history row is sorted or held per key.
+        """
+        rest = [c for c in PROGRESS_COLUMNS if c not in ("pipeline_name", "log_partition")]
+        latest = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("seq")).alias("_latest")
         return (
             self._read_all()
-            .withColumn("_rank", F.row_number().over(key))
-            .where(F.col("_rank") == 1)
-            .select(*PROGRESS_COLUMNS)
+            .groupBy("pipeline_name", "log_partition")
+            .agg(latest)
+            .select("pipeline_name", "log_partition", *[F.col(f"_latest.{c}").alias(c) for c in rest])
         )
 
     def save(self, rows: DataFrame) -> None:
