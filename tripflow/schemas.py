@@ -165,3 +165,6 @@ BRONZE_STAGE = "bronze"
 SILVER_STAGE = "silver"
 GOLD_STAGE = "gold"
 LAKE_SILVER_STAGE = "lake_silver"
+# Progress keys holding the highest id reserved for a table's rows.
+BRONZE_IDS = "bronze_ids"
+SILVER_IDS = "silver_ids"
