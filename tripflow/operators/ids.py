@@ -2,11 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripflow.operators.joins import join_small
 
 # Offsets per numbering bucket in ``assign_ids``: bounds the rows one window task numbers.
 ID_BUCKET_OFFSETS = 1 << 20
+# Most buckets one numbering may have; their prefix sums are formed from one small row each.
+MAX_ID_BUCKETS = 1_000_000
 
 
 def high_water_id(df: DataFrame, col: str = "id") -> DataFrame:
@@ -45,8 +47,9 @@ def assign_ids(
     """Number rows base+1, base+2, ... without gaps, in (partition, offset) order.
 
     No global window: rows are grouped into buckets of ``bucket_offsets`` consecutive offsets
-    of one partition; the per-bucket counts (one small row per bucket) are prefix-summed, and
-    each bucket numbers its own rows with a window partitioned by bucket. A bucket never holds
+    of one partition; the per-bucket counts (one small row per bucket, at most
+    ``MAX_ID_BUCKETS``) are gathered and prefix-summed, broadcast back, and each bucket numbers
+    its own rows with a window partitioned by bucket. A bucket never holds
     more than ``bucket_offsets`` positions, so a hot log partition is spread over many tasks.
     Rows at the same position take consecutive ids in either order.
     """
@@ -54,12 +57,21 @@ def assign_ids(
     bucket = F.floor(F.col(offset_col) / F.lit(bucket_offsets)).cast("long")
     keyed = df.withColumn("_bucket", bucket)
     counts = keyed.groupBy(partition_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    order = Window.orderBy(partition_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(
-        partition_col, "_bucket", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_before")
+    rows = counts.limit(MAX_ID_BUCKETS + 1).collect()
+    if len(rows) > MAX_ID_BUCKETS:
+        raise ValueError(f"more than {MAX_ID_BUCKETS} id buckets; raise bucket_offsets")
+    # Prefix sums over the bucket counts: one small row per (partition, bucket).
+    rows.sort(key=lambda r: (r[0], r[1]))
+    starts, before = [], 0
+    for p, b, n in rows:
+        starts.append((p, b, before))
+        before += n
+    schema = T.StructType(
+        [df.schema[partition_col], T.StructField("_bucket", T.LongType()), T.StructField("_before", T.LongType())]
     )
+    table = df.sparkSession.createDataFrame(starts, schema)
     within = Window.partitionBy(partition_col, "_bucket").orderBy(offset_col)
-    numbered = join_small(keyed, starts, [partition_col, "_bucket"]).withColumn(
+    numbered = keyed.join(F.broadcast(table), [partition_col, "_bucket"]).withColumn(
         "id", (base_col + F.col("_before") + F.row_number().over(within)).cast("long")
     )
     return numbered.select(*df.columns, "id")
