@@ -37,30 +37,25 @@ def require(df: DataFrame, *cols: str) -> DataFrame:
 def parse_trips(df: DataFrame, payload: str = "json_data", keep_before=(), keep_after=()) -> DataFrame:
     """Typed trips from raw payloads: one row per input row, none dropped.
 
-    Malformed payloads give rows of NULL fields, so silver keeps one row per bronze row.
+    The payload is parsed once into a struct, whose 19 fields are flattened under lower-case
+    names; the two times are then converted. Malformed payloads give rows of NULL fields, so
+    silver keeps one row per bronze row.
     """
-    parsed = df.select(
-        *[F.col(c) for c in keep_before],
-        parse_json(F.col(payload), TRIP_MESSAGE_SCHEMA).alias(_PARSED),
-        *[F.col(c) for c in keep_after],
-    )
-    fields = []
-    for name in TRIP_FIELD_NAMES:
-        field = F.col(f"{_PARSED}.{name}")
-        if name in TRIP_TIME_FIELDS:
-            field = parse_timestamp(field)
-        fields.append(field.alias(name.lower()))
-    return parsed.select(*[F.col(c) for c in keep_before], *fields, *[F.col(c) for c in keep_after])
+    keep = [*keep_before, *keep_after]
+    parsed = df.select(*keep, parse_json(F.col(payload), TRIP_MESSAGE_SCHEMA).alias(_PARSED))
+    flat = flatten(parsed, _PARSED, {n: n.lower() for n in TRIP_FIELD_NAMES}, keep)
+    fields = [
+        parse_timestamp(F.col(n.lower())).alias(n.lower()) if n in TRIP_TIME_FIELDS else F.col(n.lower())
+        for n in TRIP_FIELD_NAMES
+    ]
+    return flat.select(*[F.col(c) for c in keep_before], *fields, *[F.col(c) for c in keep_after])
 
 
 def parse_fares(df: DataFrame, value: str = "kafka_value", timestamp: str = "kafka_timestamp") -> DataFrame:
     """Fare messages as (trip_id, fare, kafka_timestamp), one row per input row."""
-    parsed = df.select(parse_json(F.col(value), FARE_MESSAGE_SCHEMA).alias(_PARSED), F.col(timestamp))
-    return parsed.select(
-        F.col(f"{_PARSED}.trip_id").alias("trip_id"),
-        F.col(f"{_PARSED}.fare").alias("fare"),
-        F.col(timestamp).alias("kafka_timestamp"),
-    )
+    parsed = df.select(parse_json(F.col(value), FARE_MESSAGE_SCHEMA).alias(_PARSED), F.col(timestamp).alias("kafka_timestamp"))
+    flat = flatten(parsed, _PARSED, {"trip_id": "trip_id", "fare": "fare"}, ["kafka_timestamp"])
+    return flat.select("trip_id", "fare", "kafka_timestamp")
 
 
 def refine_fares(raw: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tripflow.operators.publish import to_messages
 from tripflow.operators.summaries import daily_summary
 from tripflow.plans import lake as lake_plans
 from tripflow.plans.bronze import load_bronze
+from tripflow.plans.flow import run_medallion
 from tripflow.plans.gold import refresh_gold
 from tripflow.plans.silver import load_silver
 from tripflow.queries.reports import PAGE_SIZE, first_trips
@@ -123,24 +124,16 @@ def upsert_daily_gold(spark: SparkSession, root: str) -> DataFrame:
 # Whole flow ------------------------------------------------------------------------------------
 
 
-def run_flow(spark: SparkSession, log: DataFrame, lake: Lake) -> DataFrame:
-    """Bronze load, silver load and gold refresh in sequence; returns the gold table."""
-    load_bronze(spark, log, lake.bronze, lake.progress)
-    load_silver(spark, lake.bronze.read(), lake.silver, lake.progress)
-    refresh_gold(spark, lake.silver.read(), lake.gold, lake.progress)
-    return lake.gold.read()
-
-
 def log_to_gold_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Gold after running the three stages on the current bronze, silver, gold and marks."""
     lake = seeded_lake(spark, root, "flow", bronze=True, silver=True, gold=True)
-    return run_flow(spark, table(spark, root, "ride_log"), lake)
+    return run_medallion(spark, table(spark, root, "ride_log"), lake)
 
 
 def log_to_gold_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The daily summary built from the log alone, starting from empty tables and marks."""
     lake = Lake(spark, new_workspace(spark, "backfill"))
-    return run_flow(spark, table(spark, root, "ride_log"), lake)
+    return run_medallion(spark, table(spark, root, "ride_log"), lake)
 
 
 # Files and publishing ------------------------------------------------------------------------

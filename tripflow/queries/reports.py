@@ -115,10 +115,6 @@ def keyed_envelope(spark: SparkSession, root: str) -> DataFrame:
     return envelopes.to_keyed(table(spark, root, "fare_log"))
 
 
-def lake_silver_refine_frame(spark: SparkSession, root: str) -> DataFrame:
-    return refine.refine_fares(envelopes.to_keyed(table(spark, root, "fare_log")))
-
-
 def price_tick_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Price-service responses as (fetched_at, symbol, price) ticks; failed responses skipped."""
     return normalize_ticks(table(spark, root, "price_feed"))

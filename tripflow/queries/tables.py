@@ -34,7 +34,3 @@ def seeded_lake(
     if progress:
         lake.progress.save(table(spark, root, "progress_marks").select(*PROGRESS_COLUMNS))
     return lake
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

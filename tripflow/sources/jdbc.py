@@ -97,14 +97,17 @@ def merge_gold(spark: SparkSession, updates: DataFrame, url: str, target: str, p
         return False
     staging = staging or f"{target}_staging"
     write_table(staged, url, staging, properties, mode="overwrite")
-    measures = GOLD_COLUMNS[1:]
-    sets = ", ".join(f"{c} = s.{c}" for c in measures)
-    cols = ", ".join(GOLD_COLUMNS)
-    vals = ", ".join(f"s.{c}" for c in GOLD_COLUMNS)
-    merge = (
-        f"MERGE INTO {target} t USING {staging} s ON t.trip_date = s.trip_date "
+    _execute(spark, url, properties, [merge_statement(target, staging)])
+    return True
+
+
+def merge_statement(target: str, staging: str, key: str = "trip_date", columns: list[str] = GOLD_COLUMNS) -> str:
+    """The ``MERGE`` that inserts new keys and replaces every other column of existing keys."""
+    sets = ", ".join(f"{c} = s.{c}" for c in columns if c != key)
+    cols = ", ".join(columns)
+    vals = ", ".join(f"s.{c}" for c in columns)
+    return (
+        f"MERGE INTO {target} t USING {staging} s ON t.{key} = s.{key} "
         f"WHEN MATCHED THEN UPDATE SET {sets} "
         f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"
     )
-    _execute(spark, url, properties, [merge])
-    return True
