@@ -16,15 +16,16 @@ def high_water_id(df: DataFrame, col: str = "id") -> DataFrame:
     return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long").alias("max_id"))
 
 
-def reserve_ids(spark, progress, key: str, table: DataFrame, n: int) -> int:
+def reserve_ids(spark, progress, key: str, table: DataFrame, n: int, current: DataFrame | None = None) -> int:
     """Reserve ``n`` new ids for a table and return the base to number them from.
 
     The table's high-water id is kept in the progress store under ``key`` and raised by ``n``
     before the rows are written, so a stop between reservation and write leaves a gap, never
     a repeated id. Without a stored value (a table seeded from elsewhere) it is found once by
-    scanning the table's ids.
+    scanning the table's ids. ``current`` is the progress table when already read.
     """
-    current = progress.current().where(F.col("pipeline_name") == F.lit(key)).collect()
+    marks = current if current is not None else progress.current()
+    current = marks.where(F.col("pipeline_name") == F.lit(key)).collect()
     stored = current[0]["last_processed_id"] if current else None
     scanned = None if stored is not None else high_water_id(table).collect()[0]["max_id"]
     base = int(stored if stored is not None else scanned)

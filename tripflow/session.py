@@ -27,3 +27,19 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a job (never reused)."""
     return f"{shared_root(spark)}/tripflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(spark: SparkSession, df, name: str):
+    """Materialise a DataFrame once as Parquet under the shared root; return it and its size.
+
+    This cuts the lineage like a reliable checkpoint and keeps the data columnar, so later
+    passes read only the staged files. The row count is observed while writing, so it costs
+    no extra job.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    path = new_workspace(spark, f"stage-{name}")
+    seen = Observation(f"stage-{name}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(seen.get["rows"])

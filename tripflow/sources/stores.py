@@ -26,7 +26,7 @@ from tripflow.schemas import (
     SILVER_COLUMNS,
     SILVER_SCHEMA,
 )
-from tripflow.session import shared_root
+from tripflow.session import stage
 from tripflow.sources.parquet import overwrite_partitions
 
 
@@ -108,12 +108,11 @@ class GoldStore:
     def upsert(self, updates: DataFrame) -> bool:
         """Insert or replace the update days; other days are untouched. Skips empty updates.
 
-        The updates (one row per day) are checkpointed first so that the emptiness check and
-        the write share one computation. Returns whether anything was written.
+        The updates (one row per day) are staged first so that the emptiness check and the
+        write share one computation. Returns whether anything was written.
         """
-        shared_root(self.spark)
-        staged = updates.select(*GOLD_COLUMNS).checkpoint(eager=True)
-        if staged.isEmpty():
+        staged, n = stage(self.spark, updates.select(*GOLD_COLUMNS), "gold-updates")
+        if not n:
             return False
         overwrite_partitions(staged.repartition("trip_date"), self.path, ["trip_date"])
         return True
@@ -145,6 +144,17 @@ class ProgressStore:
             .select("pipeline_name", "log_partition", *[F.col(f"_latest.{c}").alias(c) for c in rest])
         )
 
+    def snapshot(self, limit: int = 1_000_000) -> DataFrame:
+        """The progress table read once into a local DataFrame.
+
+        It holds one row per stage and log partition, so it is small; a job reads it once and
+        reuses it for every decision instead of scanning the store each time.
+        """
+        rows = self.current().limit(limit + 1).collect()
+        if len(rows) > limit:
+            raise ValueError(f"progress table has more than {limit} keys")
+        return self.spark.createDataFrame(rows, PROGRESS_SCHEMA)
+
     def save(self, rows: DataFrame) -> None:
         """Record new marks. Rows carry the progress columns; ``last_run`` defaults to now."""
         seq = time.time_ns() // 1000
