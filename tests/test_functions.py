@@ -85,8 +85,11 @@ def test_json_message_keeps_nulls_and_formats_times(spark):
         [(1, None, dt.datetime(2024, 1, 2, 3, 4, 5), 2.25)],
         "VendorID int, flag string, t timestamp_ntz, x double",
     )
-    msg = df.select(to_json_message(["VendorID", "flag", "t", "x"]).alias("m")).collect()[0].m
+    msg = df.select(to_json_message(["VendorID", "flag", "t", "x"], ("t",)).alias("m")).collect()[0].m
     assert json.loads(msg) == {"VendorID": 1, "flag": None, "t": "2024-01-02 03:04:05", "x": 2.25}
+    frac = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5, 800000),)], "t timestamp_ntz")
+    msg = frac.select(to_json_message(["t"], ("t",)).alias("m")).collect()[0].m
+    assert json.loads(msg) == {"t": "2024-01-02 03:04:05.8"}
 
 
 def test_normalize_ticks(spark):

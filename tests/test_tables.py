@@ -10,9 +10,9 @@ from tests import reference as ref
 from tripflow.queries import jobs, reports, streams
 
 
-@pytest.fixture(scope="module")
-def root(sf0001):
-    return sf0001
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def root(request, data_dir):
+    return f"{data_dir}/{request.param}"
 
 
 def test_parse_trip_json_field_by_field(spark, root):

@@ -52,14 +52,18 @@ def nan_to_null(col: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def to_json_message(cols: list[str]) -> Column:
+def to_json_message(cols: list, time_cols: tuple = ()) -> Column:
     """Render the given columns as one JSON object per row.
 
-    Every column keeps its key even when NULL, and timestamps are written as
-    ``yyyy-MM-dd HH:mm:ss`` text so a consumer that parses them back gets the same values.
+    Every column keeps its key even when NULL. Zone-less times named in ``time_cols`` are
+    written as ``yyyy-MM-dd HH:mm:ss`` text (with a fraction only when one is present), so a
+    consumer that parses them back gets the same values.
     """
+    from tripflow.functions.time import time_text
+
+    fields = [time_text(c).alias(c) if c in time_cols else F.col(c) for c in cols]
     return F.to_json(
-        F.struct(*[F.col(c) for c in cols]),
+        F.struct(*fields),
         {
             "ignoreNullFields": "false",
             "timestampFormat": "yyyy-MM-dd HH:mm:ss",

@@ -34,3 +34,16 @@ def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of an instant, independent of the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))
+
+
+def time_text(ts: Column | str) -> Column:
+    """Zone-less timestamp as ``yyyy-MM-dd HH:mm:ss`` text, keeping a fraction only if present.
+
+    Whole seconds are written exactly in that form; a time with a fractional second gets
+    ``.f`` to ``.ffffff`` appended (trailing zeros dropped), so parsing the text back gives the
+    same value.
+    """
+    t = _col(ts)
+    whole = F.date_format(t, "yyyy-MM-dd HH:mm:ss")
+    fraction = F.regexp_replace(F.date_format(t, "SSSSSS"), "0+$", "")
+    return F.when(fraction == "", whole).otherwise(F.concat(whole, F.lit("."), fraction))
