@@ -14,7 +14,10 @@ TS = dt.datetime(2024, 1, 1)
 
 
 def _log(spark, spec, tag="a"):
-    """spec: {partition: iterable of offsets}; payload text tells the records apart."""
+    """spec: {partition: iterable of offsets}; payload text tells the records apart.
+
+    The records are made up for the test.
+    """
     rows = [
         (None, bytearray(f'{{"n": "{tag}-{p}-{o}"}}'.encode()), "t", p, o, TS, 0)
         for p, offsets in spec.items()

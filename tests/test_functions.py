@@ -44,6 +44,7 @@ def test_parse_json_field_rules(spark):
 
 
 def test_parse_json_unreadable_payloads(spark):
+    # Deliberately corrupted payloads, made up for the test.
     texts = ['{"a":1,"b":', "garbage", "null", '[{"a":1}]', '"text"', "42", "{}", "", None]
     got = _parse(spark, texts)
     for fields, obj in got[:6]:

@@ -13,6 +13,7 @@ from tripflow.sources.stores import Lake
 
 
 def _bronze(spark, ids, day_of=lambda i: 1 + i % 5):
+    # Made-up bronze rows for the test; the last payload is deliberately corrupted.
     rows = []
     for i in ids:
         payload = (

@@ -17,6 +17,7 @@ TRIP = (
 
 
 def _golden(spark, with_late: bool):
+    # Made-up trips for the test, including a NaT pickup, a bare NaN and a corrupted payload.
     rows = [
         TRIP.format(pickup='"2024-01-01 00:57:55"', pax="1.0", dist="2.0", fare="10.0", tip="2.0", total="13.5"),
         TRIP.format(pickup='"2024-01-01 23:59:59"', pax="2.0", dist="4.0", fare="20.0", tip="null", total="21.5"),

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from tests import reference as ref
+from tests import expected as ref
 from tripflow.queries import jobs, reports, streams
 
 
