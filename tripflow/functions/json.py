@@ -34,16 +34,27 @@ def parse_json(text: Column | str, schema: T.StructType) -> Column:
     return F.from_json(_col(text), schema, PARSE_OPTIONS)
 
 
+def json_probe(text: Column | str) -> Column:
+    """A small struct telling whether the text is one JSON object; read it with ``probe_is_object``.
+
+    Keep it in a column of its own when it is tested more than once, so the text is parsed once.
+    """
+    return F.from_json(_col(text), _PROBE_SCHEMA, {**PARSE_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT})
+
+
+def probe_is_object(probe: Column | str) -> Column:
+    """True when the probed text was one JSON object (empty or NULL text gives a NULL probe)."""
+    p = _col(probe)
+    return p.isNotNull() & p[_CORRUPT].isNull()
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text parses as one JSON object, False otherwise, NULL for NULL text.
 
     Used to tell unreadable payloads from readable ones whose fields are all missing.
     """
     t = _col(text)
-    parsed = F.from_json(t, _PROBE_SCHEMA, {**PARSE_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT})
-    return F.when(t.isNull(), F.lit(None)).otherwise(
-        parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    )
+    return F.when(t.isNull(), F.lit(None)).otherwise(probe_is_object(json_probe(t)))
 
 
 def nan_to_null(col: Column | str) -> Column:

@@ -223,8 +223,12 @@ def load_stats(log: DataFrame, marks: DataFrame, bronze: DataFrame, generation:
         .join(existing, ["partition", "offset"], "left")
     )
     is_new = F.col("_received") & F.col("_held").isNull()
-    day = F.when(is_new, trip_pickup_day("_payload"))
-    return flagged.withColumn("_payload", bytes_to_text("value")).agg(
+    pickup = F.col("_trip.tpep_pickup_datetime")
+    day = F.when(is_new, pickup_day(parse_timestamp(pickup)))
+    payloads = flagged.withColumn(
+        "_trip", F.when(is_new, parse_json(bytes_to_text("value"), TRIP_MESSAGE_SCHEMA))
+    )
+    return payloads.agg(
         F.count(F.lit(1)).alias("rows_available"),
         F.count(F.when(F.col("_received"), 1)).alias("rows_received"),
         F.count(F.when(is_new, 1)).alias("rows_new"),
