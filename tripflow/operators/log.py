@@ -194,12 +194,6 @@ def drop_loaded_in_generation(batch: DataFrame, bronze: DataFrame, generation: i
     return batch.join(existing, ["kafka_partition", "kafka_offset"], "left_anti").select(*batch.columns)
 
 
-def trip_pickup_day(payload: str = "json_data") -> Column:
-    """Pickup day parsed from a raw trip payload (NULL when unreadable or missing)."""
-    parsed = parse_json(F.col(payload), TRIP_MESSAGE_SCHEMA)
-    return pickup_day(parse_timestamp(parsed["tpep_pickup_datetime"]))
-
-
 def load_stats(log: DataFrame, marks: DataFrame, bronze: DataFrame, generation: int) -> DataFrame:
     """One row of what a bronze load sees: available, received, new rows and days touched.
 
