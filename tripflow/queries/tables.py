@@ -23,12 +23,17 @@ def seeded_lake(
     gold: bool = False,
     progress: bool = True,
 ) -> Lake:
-    """A fresh lake whose stores start as copies of the folder's tables."""
-    lake = Lake(spark, new_workspace(spark, name))
-    if bronze:
-        lake.bronze.append(table(spark, root, "ride_bronze").select(*BRONZE_COLUMNS))
-    if silver:
-        lake.silver.append(table(spark, root, "ride_silver"))
+    """A fresh lake continuing the folder's tables.
+
+    Bronze and silver read the given tables as their base and append beside them; gold and
+    the progress marks, which jobs rewrite, start as copies.
+    """
+    lake = Lake(
+        spark,
+        new_workspace(spark, name),
+        bronze_base=table(spark, root, "ride_bronze").select(*BRONZE_COLUMNS) if bronze else None,
+        silver_base=table(spark, root, "ride_silver") if silver else None,
+    )
     if gold:
         overwrite_partitions(table(spark, root, "daily_gold").select(*GOLD_COLUMNS), lake.gold.path, ["trip_date"])
     if progress:

@@ -46,13 +46,21 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 @dataclass
 class BronzeStore:
-    """Raw payload table: id, json_data, kafka_partition, kafka_offset, kafka_generation."""
+    """Raw payload table: id, json_data, kafka_partition, kafka_offset, kafka_generation.
+
+    ``base`` is an optional existing table the store continues: reads return its rows followed
+    by the rows appended here, and appends never touch it.
+    """
 
     spark: SparkSession
     path: str
+    base: DataFrame | None = None
 
     def read(self) -> DataFrame:
-        return _read(self.spark, self.path, BRONZE_SCHEMA)
+        own = _read(self.spark, self.path, BRONZE_SCHEMA)
+        if self.base is None:
+            return own
+        return self.base.select(*BRONZE_COLUMNS).unionByName(own)
 
     def append(self, rows: DataFrame) -> None:
         # Rebalance on the partition columns: few files per folder, and adaptive execution
@@ -68,26 +76,39 @@ class BronzeStore:
 
 @dataclass
 class SilverStore:
-    """Typed trips with their row id, log position and source bronze id, by pickup day."""
+    """Typed trips with their row id, log position and source bronze id, by pickup day.
+
+    ``base`` is an optional existing typed-trip table the store continues (columns it lacks
+    read as NULL, and its pickup day is derived); appends never touch it.
+    """
 
     spark: SparkSession
     path: str
+    base: DataFrame | None = None
 
     @property
     def schema(self) -> T.StructType:
         return T.StructType(SILVER_SCHEMA.fields + [T.StructField("trip_date", T.DateType())])
 
-    def read(self) -> DataFrame:
-        return _read(self.spark, self.path, self.schema)
-
-    def append(self, rows: DataFrame) -> None:
+    @staticmethod
+    def conform(rows: DataFrame) -> DataFrame:
+        """Rows in the store's column order; missing columns NULL, trip_date from the pickup."""
         if "trip_date" not in rows.columns:
             rows = rows.withColumn("trip_date", pickup_day("tpep_pickup_datetime"))
         for c in SILVER_COLUMNS:
             if c not in rows.columns:
                 rows = rows.withColumn(c, F.lit(None).cast(SILVER_SCHEMA[c].dataType))
+        return rows.select(*SILVER_COLUMNS, "trip_date")
+
+    def read(self) -> DataFrame:
+        own = _read(self.spark, self.path, self.schema)
+        if self.base is None:
+            return own
+        return self.conform(self.base).unionByName(own)
+
+    def append(self, rows: DataFrame) -> None:
         (
-            rows.select(*SILVER_COLUMNS, "trip_date")
+            self.conform(rows)
             .hint("rebalance", "trip_date")
             .write.mode("append")
             .partitionBy("trip_date")
@@ -168,18 +189,24 @@ class ProgressStore:
 
 @dataclass
 class Lake:
-    """The four stores of one flow under a root folder."""
+    """The four stores of one flow under a root folder.
+
+    ``bronze_base`` and ``silver_base`` are existing tables the bronze and silver stores
+    continue without copying them.
+    """
 
     spark: SparkSession
     root: str
+    bronze_base: DataFrame | None = None
+    silver_base: DataFrame | None = None
 
     @property
     def bronze(self) -> BronzeStore:
-        return BronzeStore(self.spark, f"{self.root}/bronze")
+        return BronzeStore(self.spark, f"{self.root}/bronze", self.bronze_base)
 
     @property
     def silver(self) -> SilverStore:
-        return SilverStore(self.spark, f"{self.root}/silver")
+        return SilverStore(self.spark, f"{self.root}/silver", self.silver_base)
 
     @property
     def gold(self) -> GoldStore:
