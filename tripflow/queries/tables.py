@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tripflow.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, PROGRESS_COLUMNS
 from tripflow.session import new_workspace
-from tripflow.sources.parquet import overwrite_partitions
 from tripflow.sources.stores import Lake
 
 
@@ -35,7 +34,7 @@ def seeded_lake(
         silver_base=table(spark, root, "ride_silver") if silver else None,
     )
     if gold:
-        overwrite_partitions(table(spark, root, "daily_gold").select(*GOLD_COLUMNS), lake.gold.path, ["trip_date"])
+        lake.gold.upsert(table(spark, root, "daily_gold").select(*GOLD_COLUMNS))
     if progress:
         lake.progress.save(table(spark, root, "progress_marks").select(*PROGRESS_COLUMNS))
     return lake

@@ -41,5 +41,5 @@ def stage(spark: SparkSession, df, name: str):
 
     path = new_workspace(spark, f"stage-{name}")
     seen = Observation(f"stage-{name}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(path)
     return spark.read.schema(df.schema).parquet(path), int(seen.get["rows"])

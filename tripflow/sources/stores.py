@@ -26,8 +26,8 @@ from tripflow.schemas import (
     SILVER_COLUMNS,
     SILVER_SCHEMA,
 )
+from tripflow.operators.upsert import upsert
 from tripflow.session import stage
-from tripflow.sources.parquet import overwrite_partitions
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -118,58 +118,96 @@ class SilverStore:
 
 @dataclass
 class GoldStore:
-    """Daily summary keyed by trip_date."""
+    """Daily summary keyed by trip_date, kept as versioned snapshots ``v=<sequence>/``.
+
+    The table has one row per day, so every upsert writes the whole merged table as a new
+    version in one commit: readers see all of an upsert's days or none, and nothing earlier
+    is overwritten. Readers take the latest version.
+    """
 
     spark: SparkSession
     path: str
 
     def read(self) -> DataFrame:
-        return _read(self.spark, self.path, GOLD_SCHEMA)
+        latest = latest_version(self.spark, self.path)
+        if latest is None:
+            return self.spark.createDataFrame([], GOLD_SCHEMA)
+        return self.spark.read.schema(GOLD_SCHEMA).parquet(latest).select(*GOLD_COLUMNS)
 
     def upsert(self, updates: DataFrame) -> bool:
-        """Insert or replace the update days; other days are untouched. Skips empty updates.
+        """Insert or replace the update days; other days are kept. Skips empty updates.
 
-        The updates (one row per day) are staged first so that the emptiness check and the
-        write share one computation. Returns whether anything was written.
+        The updates are staged first, so the emptiness check and the merge share one
+        computation. Returns whether a new version was written.
         """
         staged, n = stage(self.spark, updates.select(*GOLD_COLUMNS), "gold-updates")
         if not n:
             return False
-        overwrite_partitions(staged.repartition("trip_date"), self.path, ["trip_date"])
+        merged = upsert(self.read(), staged, ["trip_date"]).select(*GOLD_COLUMNS)
+        version = next_version(self.spark, self.path)
+        merged.repartition(1).write.mode("error").parquet(f"{self.path}/{version}")
         return True
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of a folder (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A version folder name above every existing ``v=`` folder of ``path``."""
+    existing = [int(v[2:]) for v in list_folders(spark, path) if v.startswith("v=") and v[2:].isdigit()]
+    seq = max([time.time_ns() // 1000, *[e + 1 for e in existing]])
+    return f"v={seq:020d}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    versions = [v for v in list_folders(spark, path) if v.startswith("v=")]
+    return f"{path}/{max(versions)}" if versions else None
+
+
+def _stage_folder(name: str) -> str:
+    safe = "".join(ch if ch.isalnum() or ch in "_-" else "_" for ch in (name or "none"))
+    return f"stage={safe}"
+
+
 @dataclass
 class ProgressStore:
-    """Per-stage marks. Each save appends rows with a sequence number; the latest row wins."""
+    """Per-stage marks, kept as versioned snapshots: ``stage=<name>/v=<sequence>/``.
+
+    Every save writes the stage's whole current marks (one row per log partition, so small)
+    as a new version; readers take each stage's latest version, so reading costs the same
+    however many runs came before. Different stages write different folders, so a stage's
+    saves never lose another stage's marks; one writer per stage is assumed.
+    """
 
     spark: SparkSession
     path: str
 
-    def _read_all(self) -> DataFrame:
-        schema = T.StructType(PROGRESS_SCHEMA.fields + [T.StructField("seq", T.LongType())])
-        return _read(self.spark, self.path, schema)
+    def _latest(self, folder: str) -> DataFrame | None:
+        latest = latest_version(self.spark, f"{self.path}/{folder}")
+        return None if latest is None else self.spark.read.schema(PROGRESS_SCHEMA).parquet(latest)
 
     def current(self) -> DataFrame:
-        """The progress table: the latest row of every (pipeline_name, log_partition).
-
-        A ``max_by`` aggregation keyed by stage and log partition: partial aggregates are
-        combined after the shuffle, so no history row is sorted or held per key.
-        """
-        rest = [c for c in PROGRESS_COLUMNS if c not in ("pipeline_name", "log_partition")]
-        latest = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("seq")).alias("_latest")
-        return (
-            self._read_all()
-            .groupBy("pipeline_name", "log_partition")
-            .agg(latest)
-            .select("pipeline_name", "log_partition", *[F.col(f"_latest.{c}").alias(c) for c in rest])
-        )
+        """The progress table: every stage's latest marks."""
+        frames = [f for f in (self._latest(d) for d in list_folders(self.spark, self.path) if d.startswith("stage=")) if f is not None]
+        if not frames:
+            return self.spark.createDataFrame([], PROGRESS_SCHEMA)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.select(*PROGRESS_COLUMNS)
 
     def snapshot(self, limit: int = 1_000_000) -> DataFrame:
         """The progress table read once into a local DataFrame.
 
         It holds one row per stage and log partition, so it is small; a job reads it once and
-        reuses it for every decision instead of scanning the store each time.
+        reuses it for every decision instead of reading the store each time.
         """
         rows = self.current().limit(limit + 1).collect()
         if len(rows) > limit:
@@ -177,14 +215,29 @@ class ProgressStore:
         return self.spark.createDataFrame(rows, PROGRESS_SCHEMA)
 
     def save(self, rows: DataFrame) -> None:
-        """Record new marks. Rows carry the progress columns; ``last_run`` defaults to now."""
-        seq = time.time_ns() // 1000
+        """Record new marks. Rows carry the progress columns; ``last_run`` defaults to now.
+
+        For each stage in ``rows`` the new marks replace that stage's marks of the same log
+        partition (NULL partitions match each other); its other marks are kept.
+        """
         if "last_run" not in rows.columns:
             rows = rows.withColumn("last_run", F.current_timestamp())
         for c in PROGRESS_COLUMNS:
             if c not in rows.columns:
                 rows = rows.withColumn(c, F.lit(None).cast(PROGRESS_SCHEMA[c].dataType))
-        rows.select(*PROGRESS_COLUMNS, F.lit(seq).alias("seq")).coalesce(1).write.mode("append").parquet(self.path)
+        rows = rows.select(*PROGRESS_COLUMNS)
+        names = [r[0] for r in rows.select("pipeline_name").distinct().collect()]
+        for name in names:
+            folder = _stage_folder(name)
+            new = rows.where(F.col("pipeline_name").eqNullSafe(F.lit(name)))
+            old = self._latest(folder)
+            if old is not None:
+                keys = new.select(F.col("pipeline_name").alias("_n"), F.col("log_partition").alias("_p"))
+                same = F.col("pipeline_name").eqNullSafe(F.col("_n")) & F.col("log_partition").eqNullSafe(F.col("_p"))
+                kept = old.join(F.broadcast(keys), same, "left_anti").select(*PROGRESS_COLUMNS)
+                new = kept.unionByName(new)
+            target = f"{self.path}/{folder}"
+            new.coalesce(1).write.mode("error").parquet(f"{target}/{next_version(self.spark, target)}")
 
 
 @dataclass
