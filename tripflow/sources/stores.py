@@ -4,8 +4,10 @@
              load reads back only the positions of its own generation and partitions.
 * silver   - typed trips, append-only, partitioned by pickup day so a gold refresh reads only
              the days it recomputes.
-* gold     - one row per pickup day, partitioned by day; upsert = dynamic partition overwrite.
-* progress - stage marks, append-only; the current mark of a key is its latest row.
+* gold     - one row per pickup day, as versioned snapshots; an upsert writes the merged
+             table as a new version in one commit.
+* progress - stage marks, as versioned snapshots per stage; readers take each stage's
+             latest version.
 """
 
 import time
