@@ -51,3 +51,19 @@ def test_marks_and_ranges_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan
     plan = _plan(reports.affected_history(spark, sf001).select(F.col("id")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_replay_lookup_prunes_bronze(spark, sf001, work):
+    from tripflow.operators.log import drop_loaded_in_generation
+
+    lake = Lake(spark, work)
+    lake.bronze.append(table(spark, sf001, "ride_bronze"))
+    batch = spark.createDataFrame(
+        [("x", 0, 500, 2), ("y", 3, 900, 2)],
+        "json_data string, kafka_partition int, kafka_offset long, kafka_generation int",
+    )
+    df = drop_loaded_in_generation(batch, lake.bronze.read(), 2, [(0, 500, 500), (3, 900, 900)])
+    plan = _plan(df)
+    partition_filters = plan.split("PartitionFilters:")[1].split("\n")[0]
+    assert "kafka_generation" in partition_filters and "kafka_partition" in partition_filters
+    assert "kafka_offset" in plan.split("PushedFilters:")[1].split("\n")[0]
