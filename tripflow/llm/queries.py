@@ -1,9 +1,14 @@
 """Ready-made corpus queries over a folder of tables: one function of (spark, folder) each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripflow.llm import exact_dedup
+from tripflow.llm import exact_dedup, packing, token_counts, token_records
+from tripflow.llm.tokenizer import TokenizerFile
 from tripflow.queries.tables import table
+from tripflow.session import new_workspace
+
+TOKEN_LIMIT = 512
 
 EXACT_DUPLICATES_SQL = r"""
 WITH t AS (
@@ -22,3 +27,22 @@ SELECT doc_id, keep_id, group_size, keep_id = doc_id AS kept, text_sha256 FROM g
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the copy that stays, so that a corpus holds each text once."""
     return exact_dedup.duplicate_report(table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    cache = new_workspace(spark, "token-counts")
+    counts = token_counts.count_tokens(table(spark, root, "documents"), cache, TokenizerFile.load())
+    return counts.withColumnRenamed("id", "doc_id").withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents cut and packed into training sequences of at most 1024 tokens."""
+    return packing.pack_documents(table(spark, root, "documents"), TokenizerFile.load(), end_id=0)
+
+
+def document_token_records(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written as records of token ids, and a digest of what the files give back."""
+    folder = new_workspace(spark, "token-records")
+    token_records.write_token_records(table(spark, root, "documents"), folder, TokenizerFile.load(), end_id=2)
+    return token_records.read_token_records(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
