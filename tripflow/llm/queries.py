@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import exact_dedup, packing, token_counts, token_records
+from tripflow.llm import exact_dedup, packing, token_counts, token_records, warc
 from tripflow.llm.tokenizer import TokenizerFile
 from tripflow.queries.tables import table
 from tripflow.session import new_workspace
@@ -23,6 +23,16 @@ WITH t AS (
 SELECT doc_id, keep_id, group_size, keep_id = doc_id AS kept, text_sha256 FROM g
 """
 
+PAGE_ARCHIVES_SQL = """
+WITH p AS (
+  SELECT page_id, octet_length(encode(coalesce(html, ''))) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+), f AS (SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS first_id FROM p)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN payload_bytes >= 100 AND first_id < page_id THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN payload_bytes >= 100 AND first_id < page_id THEN first_id END AS refers_to
+FROM f
+"""
+
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the copy that stays, so that a corpus holds each text once."""
@@ -46,3 +56,11 @@ def document_token_records(spark: SparkSession, root: str) -> DataFrame:
     folder = new_workspace(spark, "token-records")
     token_records.write_token_records(table(spark, root, "documents"), folder, TokenizerFile.load(), end_id=2)
     return token_records.read_token_records(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """All pages archived, their archives normalised, and every record as it is read back."""
+    folder = new_workspace(spark, "archives")
+    captures = warc.archive_pages(table(spark, root, "pages"), f"{folder}/crawl")
+    warc.normalise(captures, f"{folder}/pages", warc.repeated_captures(captures))
+    return warc.read_archives(spark, f"{folder}/pages", with_payload=False).drop("payload")
