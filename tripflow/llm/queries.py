@@ -1,9 +1,9 @@
 """Ready-made corpus queries over a folder of tables: one function of (spark, folder) each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import exact_dedup, packing, token_counts, token_records, warc
+from tripflow.llm import exact_dedup, licenses, packing, token_counts, token_records, warc
 from tripflow.llm.tokenizer import TokenizerFile
 from tripflow.queries.tables import table
 from tripflow.session import new_workspace
@@ -64,3 +64,22 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     captures = warc.archive_pages(table(spark, root, "pages"), f"{folder}/crawl")
     warc.normalise(captures, f"{folder}/pages", warc.repeated_captures(captures))
     return warc.read_archives(spark, f"{folder}/pages", with_payload=False).drop("payload")
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document states, and where its plain licence phrases stand."""
+    found = licenses.scan_licenses(table(spark, root, "documents")).withColumn("base", F.filter("detections", lambda d: d["phrase"]))
+
+    def labels(detections: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.transform("base", lambda d: d["first"])).cast("long").alias("first_word"),
+        F.array_max(F.transform("base", lambda d: d["first"])).cast("long").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("detections").alias("labels"),
+        F.coalesce(F.array_max(F.transform("detections", lambda d: d["certainty"])), F.lit(0.0)).alias("score"),
+    )
