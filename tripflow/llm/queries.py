@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import exact_dedup, licenses, packing, token_counts, token_records, warc
+from tripflow.llm import exact_dedup, licenses, packing, quality, token_counts, token_records, warc
 from tripflow.llm.tokenizer import TokenizerFile
 from tripflow.queries.tables import table
 from tripflow.session import new_workspace
 
 TOKEN_LIMIT = 512
+LEAST_QUALITY = 0.3
+FOLDS = 5
 
 EXACT_DUPLICATES_SQL = r"""
 WITH t AS (
@@ -83,3 +85,25 @@ def license_statements(spark: SparkSession, root: str) -> DataFrame:
         labels("detections").alias("labels"),
         F.coalesce(F.array_max(F.transform("detections", lambda d: d["certainty"])), F.lit(0.0)).alias("score"),
     )
+
+
+def _fold() -> Column:
+    """One of five folds by document id; fold 0 is held out from all training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, root: str) -> quality.QualityModel:
+    """The quality classifier, trained on the labelled documents outside the held-out fold."""
+    labels = table(spark, root, "labels").where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("label"))
+    stats = docs.where(_fold() != 0).select("doc_id", quality.statistics_column("text").alias("stats"))
+    path = new_workspace(spark, "quality-examples")
+    stats.join(labels, "doc_id").select("stats", "label", (_fold() == 1).alias("calibrate")).write.parquet(path)
+    return quality.fit(spark.read.parquet(path))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the probability that it is of good quality."""
+    docs = table(spark, root, "documents")
+    score = quality_model(spark, docs, root).score(F.col("text"))
+    scored = docs.select("doc_id", (_fold() == 0).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
