@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import exact_dedup, licenses, packing, quality, token_counts, token_records, warc
+from tripflow.llm import decontamination, exact_dedup, licenses, packing, quality, token_counts, token_records, warc
 from tripflow.llm.tokenizer import TokenizerFile
 from tripflow.queries.tables import table
 from tripflow.session import new_workspace
@@ -107,3 +107,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     score = quality_model(spark, docs, root).score(F.col("text"))
     scored = docs.select("doc_id", (_fold() == 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark as items; its texts hold question and answer in one, so no answer is apart."""
+    return table(spark, root, "benchmark").select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item."""
+    return decontamination.find_leaks(table(spark, root, "documents"), benchmark_items(spark, root))
