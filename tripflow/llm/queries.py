@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import decontamination, exact_dedup, licenses, packing, quality, token_counts, token_records, warc
+from tripflow.llm import decontamination, exact_dedup, licenses, near_duplicates, packing, quality, token_counts, token_records, warc
 from tripflow.llm.tokenizer import TokenizerFile
 from tripflow.queries.tables import table
 from tripflow.session import new_workspace
@@ -117,3 +117,9 @@ def benchmark_items(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the item."""
     return decontamination.find_leaks(table(spark, root, "documents"), benchmark_items(spark, root))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its class of near duplicates and its number of links."""
+    found = near_duplicates.near_duplicates(table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "class_id", "class_size", "n_links")
