@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import decontamination, exact_dedup, licenses, near_duplicates, packing, quality, token_counts, token_records, warc
+from tripflow.llm import decontamination, exact_dedup, licenses, near_duplicates, packing, quality, repeated_strings, token_counts, token_records, warc
 from tripflow.llm.tokenizer import TokenizerFile
 from tripflow.queries.tables import table
 from tripflow.session import new_workspace
@@ -123,3 +123,9 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its class of near duplicates and its number of links."""
     found = near_duplicates.near_duplicates(table(spark, root, "documents"))
     return found.select(F.col("id").alias("doc_id"), "class_id", "class_size", "n_links")
+
+
+def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 100-byte strings that occur earlier, as sizes and a digest."""
+    found = repeated_strings.remove_repeats(table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -5,8 +5,8 @@ import numpy as np
 SHINGLE_WORDS = 5
 
 _random = np.random.default_rng(11)
-_BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
-_BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
+BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
+BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 #: Letters and digits; every byte of a character beyond ASCII counts as part of a word.
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
@@ -28,8 +28,8 @@ def word_hashes(text: str | None) -> np.ndarray:
         return np.zeros(0, dtype=np.uint64)
     first = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()), _BASE))
-    return mix(np.add.reduceat(_BYTE_CODES[octets[inside]] * powers[place], first))
+    powers = np.cumprod(np.full(int(lengths.max()), BASE))
+    return mix(np.add.reduceat(BYTE_CODES[octets[inside]] * powers[place], first))
 
 
 def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -39,5 +39,5 @@ def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
         return np.zeros(0, dtype=np.uint64)
     total = np.zeros(count, dtype=np.uint64)
     for k in range(size):
-        total = total * _BASE + words[k : k + count]
+        total = total * BASE + words[k : k + count]
     return mix(total)
