@@ -80,10 +80,10 @@ def _groups(digests: DataFrame) -> DataFrame:
     )
 
 
-def surplus_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The copies to remove: ``id, digest`` of every document that is not the one that stays."""
+def copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id, digest, keep_id`` of every document whose text occurs more than once."""
     digests = refined_digests(docs, id_column, text_column)
-    return digests.join(_groups(digests), "digest").where(~F.col("id").eqNullSafe(F.col("keep_id"))).select("id", "digest")
+    return digests.join(_groups(digests), "digest").select("id", "digest", "keep_id")
 
 
 def duplicate_report(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

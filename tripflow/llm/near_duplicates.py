@@ -17,9 +17,10 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import components
@@ -49,6 +50,16 @@ def _node(found: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None
 
 
+def node_column(text: Column) -> Column:
+    """The ``node`` of each text, as ``near_duplicates`` reports it."""
+
+    @F.pandas_udf("long")
+    def nodes(texts: pd.Series) -> pd.Series:
+        return pd.Series([_node(shingle_set(t)) for t in texts], dtype="Int64")
+
+    return nodes(text)
+
+
 def tokens(found: np.ndarray) -> np.ndarray:
     """MinHash values of a set."""
     least = np.full(TOKENS, np.iinfo(np.uint64).max, dtype=np.uint64)
