@@ -42,7 +42,8 @@ def test_paged_silver_equals_single_pass_across_id_gaps(spark, lake, tmp_path):
     assert len(paged.pages) == 7
     rows = lake.silver.read().collect()
     assert sorted(r.bronze_id for r in rows) == sorted(ids + [max(ids) + 1])
-    assert sorted(r.id for r in rows) == list(range(1, len(rows) + 1))
+    assert [r.bronze_id for r in sorted(rows, key=lambda r: r.id)] == sorted(r.bronze_id for r in rows)
+    assert len({r.id for r in rows}) == len(rows)
     other = Lake(spark, f"{lake.root}-one")
     load_silver(spark, bronze, other.silver, other.progress)
     def key(df):
@@ -116,7 +117,7 @@ def test_page_upper_id_matches_sorting(spark):
 
     ids = sorted(set(list(range(5, 300, 7)) + list(range(10_000, 10_050)) + [99_999, 500_000]))
     df = spark.createDataFrame([(i,) for i in ids], "id long")
-    for after, size, bucket in ((0, 10, 16), (4, 1, 16), (40, 100, 8), (290, 40, 1024), (10_049, 5, 16), (500_000, 3, 16)):
+    for after, size in ((0, 10), (4, 1), (40, 100), (290, 40), (10_049, 5), (99_999, 1), (500_000, 3)):
         above = [i for i in ids if i > after]
         want = above[min(size, len(above)) - 1] if above else None
-        assert page_upper_id(df, after, size, bucket_ids=bucket) == want
+        assert page_upper_id(df, after, size) == want

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import pickup_day
-from tripflow.operators.joins import join_small
 
 
 def affected_days(delta: DataFrame, ts: str = "tpep_pickup_datetime", name: str = "trip_date") -> DataFrame:
@@ -15,9 +14,8 @@ def affected_days(delta: DataFrame, ts: str = "tpep_pickup_datetime", name: str
 def restrict_to(history: DataFrame, days: DataFrame, key: str = "trip_date") -> DataFrame:
     """All history rows whose day is one of ``days`` (a semi-join).
 
-    The day set is small (one row per calendar day) and is broadcast after a size check; on a
-    store partitioned by ``key`` this also lets Spark prune the partitions of other days.
+    On a store partitioned by ``key``, Spark prunes the partitions of other days at run time.
     """
     if key not in history.columns:
         history = history.withColumn(key, pickup_day("tpep_pickup_datetime"))
-    return join_small(history, days.select(key), key, "left_semi").select(*history.columns)
+    return history.join(days.select(key), key, "left_semi").select(*history.columns)

@@ -2,13 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 # Offsets per numbering bucket in ``assign_ids``: bounds the rows one window task numbers.
 ID_BUCKET_OFFSETS = 1 << 20
-# Most buckets one numbering may have; their prefix sums are formed from one small row each.
-MAX_ID_BUCKETS = 1_000_000
 
 
 def high_water_id(df: DataFrame, col: str = "id") -> DataFrame:
@@ -16,28 +13,51 @@ def high_water_id(df: DataFrame, col: str = "id") -> DataFrame:
     return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long").alias("max_id"))
 
 
-def reserve_ids(spark, progress, key: str, table: DataFrame, n: int, current: DataFrame | None = None) -> int:
-    """Reserve ``n`` new ids for a table and return the base to number them from.
+def _id_state(progress: DataFrame, key: str) -> tuple[int, int] | None:
+    """A table's highest reserved and highest committed id, or None if no load has reserved any."""
+    rows = progress.where(F.col("pipeline_name") == F.lit(key)).select("last_processed_id", "last_processed_offset").collect()
+    return (rows[0][0], rows[0][1]) if rows else None
 
-    The table's high-water id is kept in the progress store under ``key`` and raised by ``n``
-    before the rows are written, so a stop between reservation and write leaves a gap, never
-    a repeated id. Without a stored value (a table seeded from elsewhere) it is found once by
-    scanning the table's ids. ``current`` is the progress table when already read.
-    """
-    marks = current if current is not None else progress.current()
-    current = marks.where(F.col("pipeline_name") == F.lit(key)).collect()
-    stored = current[0]["last_processed_id"] if current else None
-    scanned = None if stored is not None else high_water_id(table).collect()[0]["max_id"]
-    base = int(stored if stored is not None else scanned)
-    rows = spark.createDataFrame(
-        [(key, None, base + int(n), None, None, "RESERVED")],
+
+def _save_id_state(progress, key: str, reserved: int, committed: int, status: str) -> None:
+    schema = (
         "pipeline_name string, log_partition int, last_processed_id long, "
-        "last_processed_offset long, kafka_generation int, status string",
+        "last_processed_offset long, kafka_generation int, status string"
     )
-    progress.save(rows)
+    progress.save(progress.spark.createDataFrame([(key, None, reserved, committed, None, status)], schema))
+
+
+def reserve_ids(progress, key: str, table: DataFrame, n: int) -> int:
+    """Reserve ``n`` new ids for a table and return the base above which they lie.
+
+    The reservation is saved before the rows are written, so a stop between the two leaves a gap,
+    never a repeated id. ``commit_ids`` follows once the rows are in place. Without a stored state
+    (a table seeded from elsewhere) the largest id is found once by a scan.
+    """
+    state = _id_state(progress.current(), key)
+    base, committed = state or (high_water_id(table).first()["max_id"],) * 2
+    _save_id_state(progress, key, base + n, committed, "RESERVED")
     return base
 
 
+def commit_ids(progress, key: str, top: int) -> None:
+    """Record that all rows up to id ``top`` can be read."""
+    _save_id_state(progress, key, top, top, "SUCCESS")
+
+
+def readable_top(table: DataFrame, progress: DataFrame, key: str, after: int) -> int | None:
+    """The largest id above ``after`` that readers may take as done, or None.
+
+    While a load is still moving its files into place, some of its rows are visible before others
+    with smaller ids. Readers therefore stop at the last committed id, where the table has one.
+    """
+    top = above_mark(table, after).agg(F.max("id")).first()[0]
+    state = _id_state(progress, key)
+    if top is not None and state is not None:
+        top = min(top, state[1])
+    return top if top is not None and top > after else None
+
+
 def assign_ids(
     df: DataFrame,
     base: Column | int,
@@ -48,9 +68,8 @@ def assign_ids(
     """Number rows base+1, base+2, ... without gaps, in (partition, offset) order.
 
     No global window: rows are grouped into buckets of ``bucket_offsets`` consecutive offsets
-    of one partition; the per-bucket counts (one small row per bucket, at most
-    ``MAX_ID_BUCKETS``) are gathered and prefix-summed, broadcast back, and each bucket numbers
-    its own rows with a window partitioned by bucket. A bucket never holds
+    of one partition. The counts per bucket are summed up within each partition, and the totals
+    per partition over all partitions; then each bucket numbers its own rows. A bucket never holds
     more than ``bucket_offsets`` positions, so a hot log partition is spread over many tasks.
     Rows at the same position take consecutive ids in either order.
     """
@@ -58,21 +77,14 @@ def assign_ids(
     bucket = F.floor(F.col(offset_col) / F.lit(bucket_offsets)).cast("long")
     keyed = df.withColumn("_bucket", bucket)
     counts = keyed.groupBy(partition_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    rows = counts.limit(MAX_ID_BUCKETS + 1).collect()
-    if len(rows) > MAX_ID_BUCKETS:
-        raise ValueError(f"more than {MAX_ID_BUCKETS} id buckets; raise bucket_offsets")
-    # Prefix sums over the bucket counts: one small row per (partition, bucket).
-    rows.sort(key=lambda r: (r[0], r[1]))
-    starts, before = [], 0
-    for p, b, n in rows:
-        starts.append((p, b, before))
-        before += n
-    schema = T.StructType(
-        [df.schema[partition_col], T.StructField("_bucket", T.LongType()), T.StructField("_before", T.LongType())]
-    )
-    table = df.sparkSession.createDataFrame(starts, schema)
+    earlier = (Window.unboundedPreceding, -1)
+    totals = counts.groupBy(partition_col).agg(F.sum("_n").alias("_total"))  # one row per log partition
+    totals = totals.withColumn("_others", F.coalesce(F.sum("_total").over(Window.orderBy(partition_col).rowsBetween(*earlier)), F.lit(0)))
+    own = F.coalesce(F.sum("_n").over(Window.partitionBy(partition_col).orderBy("_bucket").rowsBetween(*earlier)), F.lit(0))
+    starts = counts.withColumn("_own", own).join(totals, partition_col)
+    starts = starts.select(partition_col, "_bucket", (F.col("_own") + F.col("_others")).alias("_before"))
     within = Window.partitionBy(partition_col, "_bucket").orderBy(offset_col)
-    numbered = keyed.join(F.broadcast(table), [partition_col, "_bucket"]).withColumn(
+    numbered = keyed.join(starts, [partition_col, "_bucket"]).withColumn(
         "id", (base_col + F.col("_before") + F.row_number().over(within)).cast("long")
     )
     return numbered.select(*df.columns, "id")
@@ -84,29 +96,24 @@ def above_mark(df: DataFrame, mark: Column | int, col: str = "id") -> DataFrame:
     return df.where(F.col(col) > m)
 
 
-def page_upper_id(df: DataFrame, after: int, size: int, col: str = "id", bucket_ids: int = 1 << 16) -> int | None:
+def page_upper_id(df: DataFrame, after: int, size: int, col: str = "id") -> int | None:
     """The largest id of the next keyset page: the ``size`` smallest ids above ``after``.
 
-    Exact and distributed: ids above ``after`` are counted per bucket of ``bucket_ids``
-    consecutive ids (one small row per bucket), a running count over the buckets finds the
-    bucket in which the page ends, and only that bucket's ids (at most ``bucket_ids`` of them)
-    are ranked to find the last one. No task ever gathers the page's rows.
-    Returns None when no id lies above ``after``.
+    The search goes outwards from ``after`` in slices, each four times as wide as the last, until
+    they hold a page; only the last slice is sorted. Bounds reach the scan, so a page costs what
+    lies near it, not all that still waits. Returns None when no id lies above ``after``.
     """
-    ids = df.where(F.col(col) > F.lit(after)).select(F.col(col).alias("_id"))
-    bucket = F.floor((F.col("_id") - F.lit(after) - 1) / F.lit(bucket_ids)).cast("long")
-    counts = ids.groupBy(bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_total = counts.withColumn("_upto", F.sum("_n").over(running))
-    last = with_total.where(F.col("_upto") >= F.lit(size)).orderBy("_b").limit(1).collect()
-    if not last:
-        top = ids.agg(F.max("_id").alias("hi")).collect()[0]["hi"]
-        return top
-    b, n, upto = last[0]["_b"], last[0]["_n"], last[0]["_upto"]
-    rank = size - (upto - n)
-    lo = after + b * bucket_ids
-    inside = ids.where((F.col("_id") > F.lit(lo)) & (F.col("_id") <= F.lit(lo + bucket_ids)))
-    return inside.orderBy("_id").limit(int(rank)).agg(F.max("_id").alias("hi")).collect()[0]["hi"]
+    top = above_mark(df, after, col).agg(F.max(col)).first()[0]
+    low, width, missing = after, size, size
+    while top is not None and low + width < top:
+        count = id_range(df, low, low + width, col).count()
+        if count >= missing:
+            page = id_range(df, low, low + width, col).select(col).orderBy(col).limit(missing)
+            return page.agg(F.max(col)).first()[0]
+        low, width, missing = low + width, width * 4, missing - count
+    if top is None:
+        return None
+    return id_range(df, low, top, col).select(col).orderBy(col).limit(missing).agg(F.max(col)).first()[0]
 
 
 def keyset_page(df: DataFrame, after: int, size: int, col: str = "id") -> DataFrame:

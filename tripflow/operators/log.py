@@ -151,28 +151,17 @@ def drop_loaded(batch: DataFrame, existing: DataFrame, keys=("kafka_generation",
     return batch.join(held, keys, "left_anti").select(*batch.columns)
 
 
-# Most partitions whose offset windows are spelled out as literal scan filters.
-MAX_WINDOW_TERMS = 1_000
-
-
 def offset_windows_filter(windows: list) -> Column | None:
-    """A literal filter selecting bronze positions inside per-partition [lo, hi] windows.
+    """A filter that narrows a bronze scan to the partitions and offsets of a batch.
 
-    Literal predicates reach the Parquet scan: the partition terms prune the folders of a
-    store partitioned by kafka_partition, and the offset bounds skip row groups. With more
-    than ``MAX_WINDOW_TERMS`` partitions only the overall bounds are used.
+    ``windows`` has (partition, lowest offset, highest offset). The partition list prunes the
+    folders of a store partitioned by kafka_partition, and the overall offset bounds skip row
+    groups. The filter only saves reading; the join that follows compares exact positions.
     """
     if not windows:
         return None
-    if len(windows) > MAX_WINDOW_TERMS:
-        lo = min(w[1] for w in windows)
-        hi = max(w[2] for w in windows)
-        return (F.col("kafka_offset") >= F.lit(lo)) & (F.col("kafka_offset") <= F.lit(hi))
-    cond = None
-    for p, lo, hi in windows:
-        term = (F.col("kafka_partition") == F.lit(p)) & F.col("kafka_offset").between(F.lit(lo), F.lit(hi))
-        cond = term if cond is None else (cond | term)
-    return cond
+    partitions, lows, highs = zip(*windows)
+    return F.col("kafka_partition").isin(*partitions) & F.col("kafka_offset").between(min(lows), max(highs))
 
 
 def drop_loaded_in_generation(batch: DataFrame, bronze: DataFrame, generation: int, windows: list | None = None) -> DataFrame:
@@ -180,8 +169,7 @@ def drop_loaded_in_generation(batch: DataFrame, bronze: DataFrame, generation: i
 
     The existing side is narrowed to that generation (a partition filter on a bronze store
     partitioned by generation) and, given the batch's per-partition (partition, lo, hi)
-    offset windows, to positions inside them, so the lookup grows with the batch and not with
-    history. The join then runs on (partition, offset) only, which a batch already
+    offset windows, to the partitions and offsets they span. The join then runs on (partition, offset) only, which a batch already
     de-duplicated by position is partitioned by, so the batch side is not shuffled again.
     """
     existing = bronze.where(F.col("kafka_generation") == F.lit(generation))

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from tripflow.operators.joins import join_small
-
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Target rows whose key is not updated, plus every update row.
@@ -11,5 +9,5 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     New keys are inserted, existing keys take all of the update's columns, and other rows are
     kept. Applying the same updates twice gives the same result.
     """
-    kept = join_small(target, updates.select(*keys), keys, "left_anti").select(*target.columns)
+    kept = target.join(updates.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(updates.select(*target.columns))

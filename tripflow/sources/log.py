@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.log import in_range
 from tripflow.schemas import LOG_COLUMNS, LOG_SCHEMA
-from tripflow.sources.parquet import stream_parquet
+from tripflow.sources.parquet import path_exists, stream_parquet
 
 
 @dataclass
@@ -83,8 +83,9 @@ def write_log(messages: DataFrame, source: LogSource, mode: str = "append") -> N
     """Publish rows with ``value`` (and optionally ``key``) as log records, one per row.
 
     Kafka assigns partitions and offsets itself. A Parquet log takes each Spark partition as a
-    log partition and numbers its rows with increasing offsets, so publishing needs no
-    shuffle; the record time is the write time.
+    log partition and numbers its rows with increasing offsets above all that the log holds, so
+    publishing needs no shuffle and no position is used twice; the record time is the write time.
+    One publisher at a time is assumed.
     """
     if source.is_kafka:
         cols = [c for c in ("key", "value") if c in messages.columns]
@@ -94,13 +95,18 @@ def write_log(messages: DataFrame, source: LogSource, mode: str = "append") -> N
             writer = writer.option("topic", source.topic)
         writer.save()
         return
+    held = 0
+    if path_exists(spark := messages.sparkSession, source.path):
+        top = spark.read.schema(LOG_SCHEMA).parquet(source.path).agg(F.max("offset")).first()[0]
+        held = 0 if top is None else top + 1
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # the rest is the partition
     df = messages if "key" in messages.columns else messages.withColumn("key", F.lit(None).cast("binary"))
     out = df.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(source.topic).cast("string").alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (row + F.lit(held)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

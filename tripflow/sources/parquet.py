@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Scan a Parquet file or folder; with a schema, columns keep the given types and order."""
     reader = spark.read
@@ -41,13 +49,18 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_fil
     """Read a Parquet folder as a stream, each file once; a single file through its folder.
 
     New files dropped into the folder are picked up by later micro-batches. The files already
-    read are recorded in the query's checkpoint.
+    read are recorded in the query's checkpoint. A folder that doesn't exist yet is created, so
+    a stream can start before its first record.
     """
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = path.rstrip("/")
-    if path.endswith(".parquet"):
+    if not files.exists(location):
+        files.mkdirs(location)
+    elif files.getFileStatus(location).isFile():
         folder, name = posixpath.split(path)
         reader = reader.option("pathGlobFilter", name)
         path = folder

@@ -13,7 +13,7 @@
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,23 +29,22 @@ from tripflow.schemas import (
     SILVER_SCHEMA,
 )
 from tripflow.operators.upsert import upsert
+from tripflow.sources.parquet import path_exists
 from tripflow.session import stage
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def _append(rows: DataFrame, path: str, *partition_by: str) -> int:
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(*partition_by).parquet(path)
+    return int(seen.get["rows"])
+
+
 @dataclass
 class BronzeStore:
     """Raw payload table: id, json_data, kafka_partition, kafka_offset, kafka_generation.
@@ -64,16 +63,12 @@ class BronzeStore:
             return own
         return self.base.select(*BRONZE_COLUMNS).unionByName(own)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> int:
+        """Append rows and return how many there were."""
         # Rebalance on the partition columns: few files per folder, and adaptive execution
         # splits a hot log partition over several writers.
-        (
-            rows.select(*BRONZE_COLUMNS)
-            .hint("rebalance", "kafka_generation", "kafka_partition")
-            .write.mode("append")
-            .partitionBy("kafka_generation", "kafka_partition")
-            .parquet(self.path)
-        )
+        rows = rows.select(*BRONZE_COLUMNS).hint("rebalance", "kafka_generation", "kafka_partition")
+        return _append(rows, self.path, "kafka_generation", "kafka_partition")
 
 
 @dataclass
@@ -108,14 +103,9 @@ class SilverStore:
             return own
         return self.conform(self.base).unionByName(own)
 
-    def append(self, rows: DataFrame) -> None:
-        (
-            self.conform(rows)
-            .hint("rebalance", "trip_date")
-            .write.mode("append")
-            .partitionBy("trip_date")
-            .parquet(self.path)
-        )
+    def append(self, rows: DataFrame) -> int:
+        """Append rows and return how many there were."""
+        return _append(self.conform(rows).hint("rebalance", "trip_date"), self.path, "trip_date")
 
 
 @dataclass
@@ -124,7 +114,7 @@ class GoldStore:
 
     The table has one row per day, so every upsert writes the whole merged table as a new
     version in one commit: readers see all of an upsert's days or none, and nothing earlier
-    is overwritten. Readers take the latest version.
+    is overwritten. Readers take the latest version that was written to its end.
     """
 
     spark: SparkSession
@@ -169,8 +159,13 @@ def next_version(spark: SparkSession, path: str) -> str:
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    versions = [v for v in list_folders(spark, path) if v.startswith("v=")]
-    return f"{path}/{max(versions)}" if versions else None
+    """The newest version that was written to its end, as its success marker shows.
+
+    A write that broke off leaves a folder without the marker; it is passed over, so readers and
+    the next write go on from the version before it.
+    """
+    versions = sorted((v for v in list_folders(spark, path) if v.startswith("v=")), reverse=True)
+    return next((f"{path}/{v}" for v in versions if path_exists(spark, f"{path}/{v}/_SUCCESS")), None)
 
 
 def _stage_folder(name: str) -> str:
@@ -205,17 +200,6 @@ class ProgressStore:
             out = out.unionByName(f)
         return out.select(*PROGRESS_COLUMNS)
 
-    def snapshot(self, limit: int = 1_000_000) -> DataFrame:
-        """The progress table read once into a local DataFrame.
-
-        It holds one row per stage and log partition, so it is small; a job reads it once and
-        reuses it for every decision instead of reading the store each time.
-        """
-        rows = self.current().limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(f"progress table has more than {limit} keys")
-        return self.spark.createDataFrame(rows, PROGRESS_SCHEMA)
-
     def save(self, rows: DataFrame) -> None:
         """Record new marks. Rows carry the progress columns; ``last_run`` defaults to now.
 
@@ -228,7 +212,7 @@ class ProgressStore:
             if c not in rows.columns:
                 rows = rows.withColumn(c, F.lit(None).cast(PROGRESS_SCHEMA[c].dataType))
         rows = rows.select(*PROGRESS_COLUMNS)
-        names = [r[0] for r in rows.select("pipeline_name").distinct().collect()]
+        names = {r[0] for r in rows.select("pipeline_name").collect()}
         for name in names:
             folder = _stage_folder(name)
             new = rows.where(F.col("pipeline_name").eqNullSafe(F.lit(name)))
@@ -236,7 +220,7 @@ class ProgressStore:
             if old is not None:
                 keys = new.select(F.col("pipeline_name").alias("_n"), F.col("log_partition").alias("_p"))
                 same = F.col("pipeline_name").eqNullSafe(F.col("_n")) & F.col("log_partition").eqNullSafe(F.col("_p"))
-                kept = old.join(F.broadcast(keys), same, "left_anti").select(*PROGRESS_COLUMNS)
+                kept = old.join(keys, same, "left_anti").select(*PROGRESS_COLUMNS)
                 new = kept.unionByName(new)
             target = f"{self.path}/{folder}"
             new.coalesce(1).write.mode("error").parquet(f"{target}/{next_version(self.spark, target)}")
