@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions import parse_json, parse_timestamp
+from tripflow.functions import bytes_to_text, parse_json, parse_timestamp
 from tripflow.schemas import (
     FARE_MESSAGE_SCHEMA,
     TRIP_FIELD_NAMES,
@@ -61,3 +61,16 @@ def parse_fares(df: DataFrame, value: str = "kafka_value", timestamp: str = "kaf
 def refine_fares(raw: DataFrame) -> DataFrame:
     """Lake silver: parsed fare messages that carry a trip id, repeats kept."""
     return require(parse_fares(raw), "trip_id")
+
+
+def latest_fares(log: DataFrame) -> DataFrame:
+    """The current fare of each trip: that of its latest message, and the number of messages.
+
+    The latest has the largest broker time, then partition, then offset; it counts even if its
+    fare is missing. Repeated log rows count once. Loading the log in parts gives the same rows.
+    """
+    fields = log.select("partition", "offset", parse_json(bytes_to_text("value"), FARE_MESSAGE_SCHEMA).alias(_PARSED), "timestamp")
+    fares = fields.select("partition", "offset", "timestamp", f"{_PARSED}.trip_id", f"{_PARSED}.fare").where("trip_id IS NOT NULL")
+    latest = F.max(F.struct("timestamp", "partition", "offset", "fare")).alias("latest")
+    trips = fares.dropDuplicates(["partition", "offset"]).groupBy("trip_id").agg(latest, F.count(F.lit(1)).alias("messages"))
+    return trips.select("trip_id", "latest.fare", F.col("latest.timestamp").alias("kafka_timestamp"), "messages")

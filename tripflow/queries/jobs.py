@@ -56,6 +56,16 @@ def bronze_batch_load(spark: SparkSession, root: str) -> DataFrame:
     return lake.bronze.read()
 
 
+def bronze_growth_load(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that a second scheduled load appends once the topic has grown."""
+    lake = seeded_lake(spark, root, "bronze-growth", bronze=True)
+    log = table(spark, root, "ride_log")
+    load_bronze(spark, log, lake.bronze, lake.progress)
+    before = _max_id(lake.bronze.read())
+    load_bronze(spark, log.unionByName(table(spark, root, "ride_log_later")), lake.bronze, lake.progress)
+    return _bronze_after(lake, before).drop("id")
+
+
 def forced_generation_reload(spark: SparkSession, root: str) -> DataFrame:
     """Rows appended when the caller declares a reset: the whole log under a new generation."""
     lake = seeded_lake(spark, root, "forced-reload", bronze=True)

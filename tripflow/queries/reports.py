@@ -7,7 +7,7 @@ from tripflow.functions import pickup_day
 from tripflow.operators import envelopes, ids, log, quality, refine, summaries
 from tripflow.operators.days import affected_days as days_of
 from tripflow.operators.days import restrict_to
-from tripflow.operators.ticks import normalize_ticks
+from tripflow.operators.ticks import candles, normalize_ticks
 from tripflow.operators.upsert import upsert
 from tripflow.queries.tables import table
 from tripflow.schemas import BRONZE_STAGE, GOLD_STAGE, SILVER_STAGE
@@ -120,6 +120,16 @@ def price_tick_ingest(spark: SparkSession, root: str) -> DataFrame:
     return normalize_ticks(table(spark, root, "price_feed"))
 
 
+def price_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly open, high, low and close price of each symbol; repeated responses count once."""
+    return candles(normalize_ticks(table(spark, root, "price_feed").distinct()))
+
+
+def fare_latest_by_trip(spark: SparkSession, root: str) -> DataFrame:
+    """One current fare per trip from a topic that resends and corrects fares."""
+    return refine.latest_fares(table(spark, root, "fare_log"))
+
+
 # Log views -------------------------------------------------------------------------------
 
 LOG_BOUNDS_SQL = """
@@ -310,9 +320,10 @@ def first_trips(spark: SparkSession, root: str) -> DataFrame:
     """The first 1,000 distinct trips in file order (source_file, then row_in_file)."""
     from tripflow.operators.publish import first_rows
 
-    # Rows equal in (source_file, row_in_file) are whole-row copies, so those two keys suffice.
-    files = table(spark, root, "trip_files").dropDuplicates(["source_file", "row_in_file"])
-    return first_rows(files, 1000, ["source_file", "row_in_file"])
+    # The first keys are found alone; only their rows are then read whole and freed of copies.
+    keys, files = ["source_file", "row_in_file"], table(spark, root, "trip_files")
+    first = first_rows(files.select(*keys).distinct(), 1000, keys)
+    return files.join(first, keys, "left_semi").select(*files.columns).dropDuplicates(keys).orderBy(*keys)
 
 
 # Reference SQL (DuckDB) for the queries above that it can state exactly ----------------------
