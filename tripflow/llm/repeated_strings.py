@@ -1,16 +1,19 @@
 """Strings of 100 bytes or more that occur twice anywhere in a corpus, and their removal.
 
 Every string of the given length contains a smallest gram, by hash, at some offset, and equal
-strings contain the same one. So each task names the strings of its texts by that gram. Only
-grams that occur more than once bring their surroundings to a common task. There a suffix array and
-its Burrows-Wheeler transform are built over a few megabytes of surroundings, and intervals of
-equal prefixes are refined by backward extension, one more byte each round, until they stand for
-strings of the full length. In each interval the first string stays.
+strings contain the same one. So each task names the strings of its texts by that gram, with a
+digest of the bytes they cover. Where digests are equal, all strings but the first have occurred
+before; that settles whole copies without moving a text. Only grams with different surroundings
+bring one sample of each to a common task. There a suffix array and its Burrows-Wheeler transform
+are built over a few megabytes of surroundings, and intervals of equal prefixes are refined by
+backward extension, one more byte each round, until they stand for strings of the full length. In
+each interval the first string stays.
 
 A gram that thousands of texts share would fill one task. Its strings are hashed one by one
 instead, and the first of each is found by an ordinary aggregation.
 """
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +35,7 @@ LARGE_GROUP = 4096
 BUCKETS = 1 << 20
 LAST = (1 << 63) - 1
 
-PLACES = "key long, id long, version long, start int, size int"
+PLACES = "key long, digest long, id long, version long, start int, size int"
 
 
 def _power(n: int) -> np.uint64:
@@ -52,6 +55,24 @@ def gram_hashes(octets: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
+def span_hashes(octets: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span, from sums over the whole text."""
+    weights, inverse = _weights(len(octets))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[octets] * weights)])
+    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+
+
+@functools.lru_cache(maxsize=1)
+def _all_weights(size: int) -> tuple[np.ndarray, np.ndarray]:
+    inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
+    return np.cumprod(np.full(size, BASE)), np.cumprod(np.full(size, inverse))
+
+
+def _weights(size: int) -> tuple[np.ndarray, np.ndarray]:
+    weights, inverse = _all_weights(PIECE + LENGTH)
+    return weights[:size], inverse[:size]
+
+
 def smallest_grams(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts with the same smallest gram: ``key, start, size`` of each run.
 
@@ -74,7 +95,8 @@ def smallest_grams(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _version(text: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(text) >> 1
+    """Tells apart texts that share an id."""
+    return xxhash.xxh32_intdigest(text)
 
 
 def _name_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +106,10 @@ def _name_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             octets, version = np.frombuffer(data, dtype=np.uint8), _version(data)
             for at in range(0, len(octets) - LENGTH + 1, PIECE):
                 key, start, size = smallest_grams(octets[at : at + PIECE + LENGTH - 1])
+                digest = span_hashes(octets[at : at + PIECE + LENGTH - 1], start, start + size + LENGTH - 1)
                 same = np.full(len(key), doc_id), np.full(len(key), version)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key.view(np.int64), *same, (start + at).astype(np.int32), size.astype(np.int32))], ["key", "id", "version", "start", "size"])
+                columns = key.view(np.int64), digest.view(np.int64), *same, (start + at).astype(np.int32), size.astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "digest", "id", "version", "start", "size"])
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -217,9 +241,19 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     texts = _texts(docs, id_column, text_column)
     places = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_name_strings, PLACES)
-    shared = places.groupBy("key").agg(F.count(F.lit(1)).cast("int").alias("count")).where("count > 1")
-    by_text = places.join(shared, "key").groupBy("id", "version").agg(F.collect_list(F.struct("key", "count", "start", "size")).alias("places"))
-    by_text, _ = stage(spark, by_text, "string-places")
+    shared = places.select("key").groupBy("key").count().where("count > 1").select("key")
+    places = places.join(shared, "key", "left_semi")
+    # A place as one number, so that the first of each digest is found by a plain minimum.
+    places = places.withColumn("place", F.col("id").cast("decimal(19,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("start"))
+    places, _ = stage(spark, places, "string-places")
+    first = places.groupBy("digest").agg(F.min("place").alias("first"))
+    settled, _ = stage(spark, places.join(first, "digest").select("key", "id", "version", "start", "size", (F.col("place") > F.col("first")).alias("again")), "string-copies")
+    copies = settled.where("again").select("id", "version", F.col("start").cast("long").alias("start"), (F.col("start") + F.col("size") + LENGTH - 1).cast("long").alias("end"))
+
+    samples = settled.where("NOT again")
+    samples = samples.join(samples.groupBy("key").agg(F.count(F.lit(1)).alias("count")).where("count > 1"), "key")
+    by_text = samples.groupBy("id", "version").agg(F.collect_list(F.struct("key", "count", "start", "size")).alias("places"))
+    by_text, _ = stage(spark, by_text, "string-samples")
     wanted = by_text.select(_bucket("id").alias("bucket")).distinct()  # at most BUCKETS rows
     needed = texts.withColumn("bucket", _bucket("id")).join(F.broadcast(wanted), "bucket", "left_semi").select("id", "text")
     found = needed.join(by_text, "id").mapInArrow(_surroundings, "key long, count long, id long, version long, start long, bytes binary")
@@ -230,7 +264,7 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     strings = found.where(F.col("count") > LARGE_GROUP).mapInArrow(_hash_strings, "string long, id long, version long, start long")
     first = strings.groupBy("string").agg(F.min(F.struct("id", "version", "start")).alias("first"))
     later = strings.join(first, "string").where(F.struct("id", "version", "start") != F.col("first"))
-    return spans.union(later.select("id", "version", "start", (F.col("start") + LENGTH).alias("end")))
+    return copies.union(spans).union(later.select("id", "version", "start", (F.col("start") + LENGTH).alias("end")))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -238,7 +272,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     A cut can fall inside a character, so the rest is given as bytes. Null counts as empty. Null
     ids come after all others. Rows that repeat both id and text count as one document and each
-    give the same result; other texts under the same id are documents of their own.
+    give the same result; other texts under the same id are documents of their own, but equal
+    strings at the same place in two of them both stay.
     """
     spark = docs.sparkSession
     texts = _texts(docs, id_column, text_column)
