@@ -30,10 +30,10 @@ from tripflow.session import new_workspace, stage
 SIMILARITY = 0.8
 TOKENS = 128
 RUNS = 10
-SMALL_BUCKET = 24
+SMALL_BUCKET = 48
 #: Estimates from 128 tokens are off by 0.04 on average; these bounds leave room for that.
-CANDIDATE, NEAR_FIRST, TIED_TO_FIRST = 0.62, 0.8, 0.45
-CLASS_BLOCK = 256
+CANDIDATE, NEAR_FIRST, TIED_TO_FIRST = 0.62, 0.6, 0.3
+CLASS_BLOCK = 1000
 BUCKETS = 1 << 20
 
 _FACTORS = np.random.default_rng(23).integers(0, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -132,7 +132,7 @@ def candidate_ties(nodes: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of nodes that tie all similar ones together, directly or through others."""
     spark = nodes.sparkSession
     folder = new_workspace(spark, "near-ties")
-    runs = F.explode(F.array(*(F.lit(int(x)) for x in mix(np.arange(1, RUNS + 1, dtype=np.uint64)).view(np.int64))))
+    runs = F.explode(F.array(*(F.lit(int(x)) for x in mix(np.arange(1, RUNS + 1, dtype=np.uint64) << np.uint64(32)).view(np.int64))))
     open_, left = nodes.select(runs.alias("path"), "node", "tokens"), 1
     while left:
         paths = open_.mapInArrow(_split, "path long, node long")
@@ -142,6 +142,8 @@ def candidate_ties(nodes: DataFrame) -> DataFrame:
         small = live.where(F.col("size") <= SMALL_BUCKET).select("path", "node", "tokens")
         small.repartition("path").sortWithinPartitions("path").mapInArrow(_compare_buckets, "a long, b long").distinct().write.mode("append").parquet(folder)
         large = live.where(F.col("size") > SMALL_BUCKET)
+        if large.isEmpty():
+            break
         first = large.where("node = first").select("path", F.col("tokens").alias("first_tokens")).dropDuplicates(["path"])
         compared = large.join(first, "path").select("path", "node", "tokens", "first", "first_tokens").mapInArrow(_compare_first, "path long, node long, tokens binary, first long, alike double")
         compared, left = stage(spark, compared, "near-first")
@@ -215,7 +217,7 @@ def _sets(docs: DataFrame, members: DataFrame, id_column: str, text_column: str)
 
 
 def _compare_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact links within each class. A large class is dealt to blocks of about 256 nodes, and
+    """Exact links within each class. A large class is dealt to blocks of about 1000 nodes, and
     every pair of blocks is compared in a group of its own."""
     blocks = F.ceil(F.col("size") / CLASS_BLOCK).cast("int")
     dealt = members.select("node", "root", "copies", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
