@@ -46,6 +46,26 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_runs_are_added_for_texts_made_of_shared_passages(spark, monkeypatch):
+    """Every passage is in many texts, so paths are split often, and more runs are needed than the
+    first few. Small buckets stand in for the depth that a large corpus reaches."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 3)
+    monkeypatch.setattr(near_duplicates, "RUNS", 3)
+    at = random.Random(7)
+    passages = [[f"p{p}w{i}" for i in range(20)] for p in range(160)]
+    rows = []
+    for pair in range(500):
+        words = sum(at.sample(passages, 40), [])
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[: len(words) * 81 // 100]))]
+    linked = near_duplicates.near_duplicates(frame(spark, rows)).where("n_links > 0").count()
+    assert linked >= 0.99 * len(rows)
+
+
+def test_runs_grow_with_the_depth():
+    assert [near_duplicates.runs_needed(d) for d in (1, 5, 6, 9)] == [10, 10, 13, 18]
+    assert all(near_duplicates.miss_chance(d, near_duplicates.runs_needed(d)) < 0.01 for d in range(1, 20))
+
+
 def plain_removal(rows):
     seen, out = set(), []
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):

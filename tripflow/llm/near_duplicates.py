@@ -5,8 +5,9 @@
    from its set.
 2. Each run splits the nodes by a few of these tokens, and splits buckets again by further tokens
    of the path that led to them, until they are small. Small buckets are compared pair by pair.
-   Similar sets share a path in most runs, and runs are repeated until a pair at the threshold is
-   missed less than once in a hundred times.
+   Similar sets share a path in most runs, but less often the more splits it takes. Sets that
+   needed many splits therefore go through further runs, until a pair at the threshold is missed
+   less than once in a hundred times at the depth that was reached.
 3. Sets in a large bucket that resemble its first member leave it tied to that member. A set that
    is only similar to one of those can't be far from the member either, so it is tied as well.
    Thousands of near copies therefore cost one comparison each, not one per pair.
@@ -14,6 +15,7 @@
    links that really hold, so every reported link is exact.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,9 @@ from tripflow.session import new_workspace, stage
 
 SIMILARITY = 0.8
 TOKENS = 128
+#: Every node takes part in this many runs, and in more where ``MISSED`` asks for them.
 RUNS = 10
+MISSED = 0.01
 SMALL_BUCKET = 48
 #: Estimates from 128 tokens are off by 0.04 on average; these bounds leave room for that.
 CANDIDATE, NEAR_FIRST, TIED_TO_FIRST = 0.62, 0.6, 0.3
@@ -92,14 +96,22 @@ def signatures(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return texts.mapInArrow(sign, "id long, node long, tokens binary")
 
 
+def _starts(done: int, runs: int) -> np.ndarray:
+    """The empty paths that the runs from ``done`` to ``runs`` start with."""
+    return mix(np.arange(done + 1, runs + 1, dtype=np.uint64) << np.uint64(32))
+
+
+def _drawn(paths: np.ndarray) -> np.ndarray:
+    """Which tokens each path is split by next: 1 / 0.8 of them on average."""
+    return mix(paths[:, None] ^ mix(np.arange(1, TOKENS + 1, dtype=np.uint64))) < np.uint64(2**64 / (SIMILARITY * TOKENS))
+
+
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The next step of each path: tokens are drawn by the path, 1 / 0.8 of them on average, so
-    that all sets in a bucket are split by the same draw."""
-    numbers = mix(np.arange(1, TOKENS + 1, dtype=np.uint64))
+    """The next step of each path: tokens are drawn by the path, so that all sets in a bucket are
+    split by the same draw."""
     for batch in batches:
         paths = batch.column("path").to_numpy().view(np.uint64)
-        drawn = mix(paths[:, None] ^ numbers) < np.uint64(2**64 / (SIMILARITY * TOKENS))
-        row, token = np.nonzero(drawn)
+        row, token = np.nonzero(_drawn(paths))
         steps = mix(paths[row] * np.uint64(31) + mix(_matrix(batch.column("tokens"))[row, token].astype(np.uint64) << np.uint64(8) | token.astype(np.uint64)))
         yield _batch(path=steps.view(np.int64), node=batch.column("node").to_numpy()[row])
 
@@ -128,13 +140,55 @@ def _compare_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("path", "node", "tokens", "first")), pa.array(alike)], ["path", "node", "tokens", "first", "alike"])
 
 
+def miss_chance(depth: int, runs: int) -> float:
+    """How likely a pair at the threshold shares no path of ``depth`` splits in any of the runs.
+
+    All nodes start a run with the same draws, so these are counted. All runs draw from the same
+    tokens, so the chance is taken over the number of equal ones.
+    """
+    equal = np.arange(TOKENS + 1)
+    chance = np.array([math.comb(TOKENS, k) * SIMILARITY**k * (1 - SIMILARITY) ** (TOKENS - k) for k in range(TOKENS + 1)])
+    parted = np.zeros(TOKENS + 1)
+    for _ in range(depth - 1):
+        parted = (1 - (1 - parted) / (SIMILARITY * TOKENS)) ** equal
+    return float(chance @ (1 - equal / TOKENS * (1 - parted)) ** _drawn(_starts(0, runs)).sum())
+
+
+def runs_needed(depth: int) -> int:
+    """The runs after which a pair at the threshold is missed less often than ``MISSED``."""
+    runs = RUNS
+    while miss_chance(depth, runs) >= MISSED:
+        runs += 1
+    return runs
+
+
 def candidate_ties(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of nodes that tie all similar ones together, directly or through others."""
+    """Pairs ``a, b`` of nodes that tie all similar ones together, directly or through others.
+
+    Nodes that were split more often than the runs so far allow for go through further runs.
+    """
     spark = nodes.sparkSession
     folder = new_workspace(spark, "near-ties")
-    runs = F.explode(F.array(*(F.lit(int(x)) for x in mix(np.arange(1, RUNS + 1, dtype=np.uint64) << np.uint64(32)).view(np.int64))))
-    open_, left = nodes.select(runs.alias("path"), "node", "tokens"), 1
-    while left:
+    done, runs = 0, RUNS
+    while runs > done:
+        depth, nodes = _tie(nodes, done, runs, folder)
+        done, runs = runs, runs_needed(depth)
+    return spark.read.schema("a long, b long").parquet(folder)
+
+
+def _tie(nodes: DataFrame, done: int, runs: int, folder: str) -> tuple[int, DataFrame | None]:
+    """Write the ties that the runs from ``done`` to ``runs`` find.
+
+    Returns the most splits of any path, and the nodes with a path of more splits than that many
+    runs allow for.
+    """
+    spark = nodes.sparkSession
+    starts = F.explode(F.array(*(F.lit(int(x)) for x in _starts(done, runs).view(np.int64))))
+    open_, depth, deep = nodes.select(starts.alias("path"), "node", "tokens"), 0, None
+    while depth == 0 or not open_.isEmpty():
+        depth += 1
+        if deep is None and runs_needed(depth) > runs:
+            deep, _ = stage(spark, open_.select("node", "tokens").dropDuplicates(["node"]), "near-deep")
         paths = open_.mapInArrow(_split, "path long, node long")
         paths, _ = stage(spark, paths, "near-paths")
         sizes = paths.groupBy("path").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("first")).where("size > 1")
@@ -146,10 +200,10 @@ def candidate_ties(nodes: DataFrame) -> DataFrame:
             break
         first = large.where("node = first").select("path", F.col("tokens").alias("first_tokens")).dropDuplicates(["path"])
         compared = large.join(first, "path").select("path", "node", "tokens", "first", "first_tokens").mapInArrow(_compare_first, "path long, node long, tokens binary, first long, alike double")
-        compared, left = stage(spark, compared, "near-first")
+        compared, _ = stage(spark, compared, "near-first")
         compared.where(F.col("alike") >= TIED_TO_FIRST).select(F.col("first").alias("a"), F.col("node").alias("b")).distinct().write.mode("append").parquet(folder)
         open_ = compared.where(F.col("alike") < NEAR_FIRST).select("path", "node", "tokens")
-    return spark.read.schema("a long, b long").parquet(folder)
+    return depth, deep
 
 
 def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
