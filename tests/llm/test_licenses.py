@@ -2,7 +2,7 @@ import re
 
 from tests.llm.documents import TEXTS, frame
 from tripflow.llm import licenses, queries
-from tripflow.llm.license_rules import PHRASES, TRIGGERS, signatures
+from tripflow.llm.license_rules import NOTICES, PHRASES, TRIGGERS, signatures
 
 WORD = re.compile("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+")
 STATEMENTS = [
@@ -50,5 +50,23 @@ def test_every_signature_is_reachable():
         assert any(t in f" {phrase} " for t in TRIGGERS)
 
 
+def test_every_form_and_notice_is_found_by_itself(spark):
+    """Each statement is the whole text, so nothing else in it can start the search."""
+    statements = [
+        ("gpl-3", "SPDX-License-Identifier: GPL-3.0"),
+        ("mpl-2", "Released under the terms of the MPL 2.0"),
+        ("mpl-2", "Subject to the terms of the MPL 2.0"),
+        ("gpl-3", "This project is governed by the GPL v3"),
+        ("gpl-3", "It is under the GPL v3"),
+        ("zlib", "Licence: zlib"),
+        ("zlib", "A zlib style license"),
+    ]
+    for label, _, _, sentence in NOTICES:
+        plain_sentence = sentence.replace("(?! provided)", "").replace("[a-z ]{0,40}", "").replace("(?:prior )?(?:written )?", "")
+        statements.append((label, re.sub(r"\(\?:([^|)]*)[^)]*\)", r"\1", plain_sentence)))
+    found = {r.id: {d.label for d in r.detections} for r in licenses.scan_licenses(frame(spark, [(i, t) for i, (_, t) in enumerate(statements)])).collect()}
+    assert [s for i, s in enumerate(statements) if s[0] not in found[i]] == []
+
+
 def test_no_documents(spark):
     assert licenses.scan_licenses(frame(spark, [])).count() == 0

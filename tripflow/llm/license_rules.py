@@ -137,7 +137,7 @@ PHRASES = {
 }
 
 #: Every signature needs one of these, so most texts are passed over after a plain search.
-TRIGGERS = ("licen", " under ", " cc ", " public domain ", " hereby granted ", " rights reserved ", " this software ", " permission ", " redistribution ", " waived ")
+TRIGGERS = ("licen", " under ", " subject to ", " governed by ", " cc ", " public domain ", " hereby granted ", " rights reserved ", " this software ", " permission ", " redistribution ", " waived ")
 
 
 def signatures() -> list[dict]:
