@@ -29,6 +29,13 @@ def test_leaks_need_question_and_answer(spark):
     assert sorted(((r.doc_id, r.item_id) for r in found), key=str) == sorted([(1, 1), (3, 2), (7, 1), (None, 1)], key=str)
 
 
+def test_short_questions_are_found_with_their_answers(spark):
+    rows = [(1, "Who rang?", ANSWER), (2, "Who rang?", "he did")]
+    docs = [(1, f"{FILLER} Who rang? {ANSWER} {FILLER}"), (2, f"{FILLER} {ANSWER}"), (3, f"Who rang? {FILLER}"), (4, "Who rang? He did, they say")]
+    found = decontamination.find_leaks(frame(spark, docs), items(spark, rows)).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 1)]
+
+
 def test_the_index_misses_no_item_that_words_hold(spark):
     """Against a search for every item's words in every text."""
     texts = [" ".join(f"w{(i * j) % 53}" for j in range(i % 90 + 5)) for i in range(150)]

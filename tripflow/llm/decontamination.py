@@ -45,7 +45,7 @@ class TestItemIndex:
 
     def __init__(self, rows: list[Row]):
         found = [Item(r["item_id"], word_hashes(r["question"]), word_hashes(r["answer"])) for r in rows]
-        self.items = [i for i in found if len(i.question) >= SHINGLE_WORDS]
+        self.items = [i for i in found if len(i.question) + len(i.answer) >= SHINGLE_WORDS]
         lengths = np.array([len(i.question) + len(i.answer) for i in self.items])
         self.stride = int(lengths.max(initial=1))
         counted = [np.unique(np.concatenate([i.question, i.answer]), return_counts=True) for i in self.items]
@@ -124,9 +124,9 @@ def _overlap(part: np.ndarray, window: np.ndarray) -> float:
 def indexes(items: DataFrame) -> Iterator[TestItemIndex]:
     """Indexes over all items (``item_id, question, answer``), each of a bounded number of them.
 
-    Items are dealt to indexes by hash; a test set of up to 8,192 items needs one. Items whose
-    question has fewer than five words can't be told from chance and are left out. A null answer
-    is taken as found.
+    Items are dealt to indexes by hash; a test set of up to 8,192 items needs one. Items of
+    fewer than five words, question and answer together, can't be told from chance and are left
+    out. A null answer is taken as found.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "question", "answer")
     parts = -(-items.count() // ITEMS_PER_INDEX)
