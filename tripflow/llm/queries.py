@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm import decontamination, exact_dedup, licenses, near_duplicates, packing, quality, repeated_strings, token_counts, token_records, warc
+from tripflow.llm import decontamination, exact_dedup, hash_forest, licenses, near_duplicates, packing, quality, repeated_strings, token_counts, token_records, warc
 from tripflow.llm.tokenizer import TokenizerFile
 from tripflow.queries.tables import table
 from tripflow.session import new_workspace
@@ -11,6 +11,8 @@ from tripflow.session import new_workspace
 TOKEN_LIMIT = 512
 LEAST_QUALITY = 0.3
 FOLDS = 5
+NEIGHBOURS = 5
+SEARCHED = 50  # every fiftieth vector is a query
 
 EXACT_DUPLICATES_SQL = r"""
 WITH t AS (
@@ -129,3 +131,9 @@ def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the 100-byte strings that occur earlier, as sizes and a digest."""
     found = repeated_strings.remove_repeats(table(spark, root, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    vectors = table(spark, root, "embeddings")
+    return hash_forest.nearest(vectors, vectors.where(F.col("vec_id") % SEARCHED == 0), NEIGHBOURS)
