@@ -54,6 +54,12 @@ def test_other_tokenizers_use_their_own_library(name):
         assert ids == sentencepiece.SentencePieceProcessor(model_file=path).encode("Some plain words, twice.")
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\t"])
+def test_a_million_blanks_are_encoded_as_the_library_does(blank, tokenizer, reference):
+    text = "start" + blank * 1_000_100 + "end"
+    assert tokenizer.encoder()(text).tolist() == expected_ids(reference, text)
+
+
 def test_counts_match_and_each_text_is_encoded_once(spark, work, reference, tokenizer):
     docs = frame(spark)
     first = token_counts.count_tokens(docs, work, tokenizer)

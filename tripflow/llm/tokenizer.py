@@ -4,12 +4,16 @@ import functools
 import hashlib
 import json
 import os
+import re
 from dataclasses import dataclass
 
 import numpy as np
 
 #: Splits text as byte-level BPE vocabularies of this kind do; the possessive quantifiers only save time.
 WORD_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: From about a million blanks on, the pattern needs more stack than its engine has.
+LONG_RUN = 100_000
+BLANKS = re.compile(r"\s++")
 
 
 @dataclass(frozen=True)
@@ -47,8 +51,19 @@ def _encoder(file: TokenizerFile):
         model = sentencepiece.SentencePieceProcessor(model_proto=file.content)
         return lambda text: np.array(model.encode(text), dtype="<u4")
     fast = _ranked_encoder(json.loads(file.content))
-    if fast:
-        return lambda text: fast.encode_to_numpy(text, allowed_special="all")
+    if fast is None:
+        return _library_encoder(file)
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) >= LONG_RUN and any(m.end() - m.start() >= LONG_RUN for m in BLANKS.finditer(text)):
+            return _library_encoder(file)(text)
+        return fast.encode_to_numpy(text, allowed_special="all")
+
+    return encode
+
+
+@functools.lru_cache(maxsize=4)
+def _library_encoder(file: TokenizerFile):
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(file.content.decode())
