@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.functions import bytes_to_text, is_json_object, parse_json, parse_timestamp, to_json_message
+from tripflow.operators.refine import parse_fares
 from tripflow.operators.ticks import normalize_ticks
 
 AB = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.DoubleType())])
@@ -43,6 +44,15 @@ def test_parse_json_field_rules(spark):
     assert got[8] == ((4, -0.5), True)
 
 
+def test_fares_are_json_numbers_or_bare_nan(spark):
+    fares = ["1.5", "NaN", '"NaN"', "Infinity", '"-Infinity"', '"1.5"', "null", "1e999"]
+    rows = [(i, f'{{"trip_id": 1, "fare": {f}}}') for i, f in enumerate(fares)] + [(8, "{'trip_id': 1, 'fare': 'NaN'}")]
+    df = spark.createDataFrame(rows, "kafka_timestamp int, kafka_value string")
+    got = {r.kafka_timestamp: r.fare for r in parse_fares(df).collect()}
+    assert got.pop(0) == 1.5 and math.isnan(got.pop(1))
+    assert set(got.values()) == {None}
+
+
 def test_parse_json_unreadable_payloads(spark):
     # Deliberately corrupted payloads, made up for the test.
     texts = ['{"a":1,"b":', "garbage", "null", '[{"a":1}]', '"text"', "42", "{}", "", None]
@@ -57,6 +67,7 @@ def test_parse_json_unreadable_payloads(spark):
 
 def test_parse_timestamp_forms(spark):
     cases = {
+        "2024-01-01 00:57:55\n": None,
         "2024-01-01 00:57:55": dt.datetime(2024, 1, 1, 0, 57, 55),
         "2024-01-01T00:57:55.123456": dt.datetime(2024, 1, 1, 0, 57, 55, 123456),
         "2024-01-01": dt.datetime(2024, 1, 1),

@@ -8,6 +8,7 @@ from tripflow.functions.json import (
     is_json_object,
     nan_to_null,
     parse_json,
+    strict_double,
     to_json_message,
 )
 from tripflow.functions.text import bytes_to_text
@@ -20,6 +21,7 @@ __all__ = [
     "parse_json",
     "parse_timestamp",
     "pickup_day",
+    "strict_double",
     "to_json_message",
     "utc_day",
 ]

@@ -34,6 +34,18 @@ def parse_json(text: Column | str, schema: T.StructType) -> Column:
     return F.from_json(_col(text), schema, PARSE_OPTIONS)
 
 
+def strict_double(value: Column | str, text: Column | str, field: str) -> Column:
+    """A parsed number that keeps NaN only where the payload holds it bare; infinities are NULL.
+
+    Spark also reads the quoted texts of NaN and infinity as numbers. The payload is looked at
+    again only where the value is NaN: read as text, a bare NaN is given in quotes, a quoted one
+    without.
+    """
+    v = _col(value)
+    written = F.from_json(_col(text), T.StructType([T.StructField(field, T.StringType())]), PARSE_OPTIONS)[field]
+    return F.when(F.isnan(v), F.when(written == '"NaN"', v)).when(F.abs(v) < float("inf"), v)
+
+
 def json_probe(text: Column | str) -> Column:
     """A small struct telling whether the text is one JSON object; read it with ``probe_is_object``.
 

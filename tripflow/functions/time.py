@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # Accepted trip time text: yyyy-MM-dd, optionally followed by a space or 'T' and HH:mm:ss with an
 # optional fraction, optionally followed by a zone designator that is ignored.
 TRIP_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+    r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 )
 
 

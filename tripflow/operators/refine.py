@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions import bytes_to_text, parse_json, parse_timestamp
+from tripflow.functions import bytes_to_text, parse_json, parse_timestamp, strict_double
 from tripflow.schemas import (
     FARE_MESSAGE_SCHEMA,
     TRIP_FIELD_NAMES,
@@ -53,9 +53,9 @@ def parse_trips(df: DataFrame, payload: str = "json_data", keep_before=(), keep_
 
 def parse_fares(df: DataFrame, value: str = "kafka_value", timestamp: str = "kafka_timestamp") -> DataFrame:
     """Fare messages as (trip_id, fare, kafka_timestamp), one row per input row."""
-    parsed = df.select(parse_json(F.col(value), FARE_MESSAGE_SCHEMA).alias(_PARSED), F.col(timestamp).alias("kafka_timestamp"))
-    flat = flatten(parsed, _PARSED, {"trip_id": "trip_id", "fare": "fare"}, ["kafka_timestamp"])
-    return flat.select("trip_id", "fare", "kafka_timestamp")
+    text = F.col(value).alias("_text")
+    parsed = df.select(text, parse_json(F.col(value), FARE_MESSAGE_SCHEMA).alias(_PARSED), F.col(timestamp).alias("kafka_timestamp"))
+    return parsed.select(f"{_PARSED}.trip_id", strict_double(f"{_PARSED}.fare", "_text", "fare").alias("fare"), "kafka_timestamp")
 
 
 def refine_fares(raw: DataFrame) -> DataFrame:
@@ -69,8 +69,10 @@ def latest_fares(log: DataFrame) -> DataFrame:
     The latest has the largest broker time, then partition, then offset; it counts even if its
     fare is missing. Repeated log rows count once. Loading the log in parts gives the same rows.
     """
-    fields = log.select("partition", "offset", parse_json(bytes_to_text("value"), FARE_MESSAGE_SCHEMA).alias(_PARSED), "timestamp")
-    fares = fields.select("partition", "offset", "timestamp", f"{_PARSED}.trip_id", f"{_PARSED}.fare").where("trip_id IS NOT NULL")
+    fares = log.select("partition", "offset", bytes_to_text("value").alias("value"), "timestamp")
+    fares = fares.withColumn(_PARSED, parse_json("value", FARE_MESSAGE_SCHEMA)).where(f"{_PARSED}.trip_id IS NOT NULL")
+    fare = strict_double(f"{_PARSED}.fare", "value", "fare").alias("fare")
+    fares = fares.select("partition", "offset", "timestamp", f"{_PARSED}.trip_id", fare)
     latest = F.max(F.struct("timestamp", "partition", "offset", "fare")).alias("latest")
     trips = fares.dropDuplicates(["partition", "offset"]).groupBy("trip_id").agg(latest, F.count(F.lit(1)).alias("messages"))
     return trips.select("trip_id", "latest.fare", F.col("latest.timestamp").alias("kafka_timestamp"), "messages")
