@@ -13,18 +13,13 @@ def high_water_id(df: DataFrame, col: str = "id") -> DataFrame:
     return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long").alias("max_id"))
 
 
-def _id_state(progress: DataFrame, key: str) -> tuple[int, int] | None:
+def _id_state(progress, key: str) -> tuple[int, int] | None:
     """A table's highest reserved and highest committed id, or None if no load has reserved any."""
-    rows = progress.where(F.col("pipeline_name") == F.lit(key)).select("last_processed_id", "last_processed_offset").collect()
-    return (rows[0][0], rows[0][1]) if rows else None
+    return next(((r["last_processed_id"], r["last_processed_offset"]) for r in progress.rows() if r["pipeline_name"] == key), None)
 
 
 def _save_id_state(progress, key: str, reserved: int, committed: int, status: str) -> None:
-    schema = (
-        "pipeline_name string, log_partition int, last_processed_id long, "
-        "last_processed_offset long, kafka_generation int, status string"
-    )
-    progress.save(progress.spark.createDataFrame([(key, None, reserved, committed, None, status)], schema))
+    progress.save([{"pipeline_name": key, "last_processed_id": reserved, "last_processed_offset": committed, "status": status}])
 
 
 def reserve_ids(progress, key: str, table: DataFrame, n: int) -> int:
@@ -34,8 +29,7 @@ def reserve_ids(progress, key: str, table: DataFrame, n: int) -> int:
     never a repeated id. ``commit_ids`` follows once the rows are in place. Without a stored state
     (a table seeded from elsewhere) the largest id is found once by a scan.
     """
-    state = _id_state(progress.current(), key)
-    base, committed = state or (high_water_id(table).first()["max_id"],) * 2
+    base, committed = _id_state(progress, key) or (high_water_id(table).first()["max_id"],) * 2
     _save_id_state(progress, key, base + n, committed, "RESERVED")
     return base
 
@@ -45,17 +39,17 @@ def commit_ids(progress, key: str, top: int) -> None:
     _save_id_state(progress, key, top, top, "SUCCESS")
 
 
-def readable_top(table: DataFrame, progress: DataFrame, key: str, after: int) -> int | None:
+def readable_top(table: DataFrame, progress, key: str, after: int) -> int | None:
     """The largest id above ``after`` that readers may take as done, or None.
 
     While a load is still moving its files into place, some of its rows are visible before others
     with smaller ids. Readers therefore stop at the last committed id, where the table has one.
     """
-    top = above_mark(table, after).agg(F.max("id")).first()[0]
     state = _id_state(progress, key)
-    if top is not None and state is not None:
-        top = min(top, state[1])
-    return top if top is not None and top > after else None
+    if state is not None and state[1] <= after:
+        return None
+    top = above_mark(table, after).agg(F.max("id")).first()[0]
+    return top if top is None or state is None else min(top, state[1])
 
 
 def assign_ids(

@@ -125,6 +125,11 @@ PROGRESS_SCHEMA = T.StructType(
 )
 PROGRESS_COLUMNS = [f.name for f in PROGRESS_SCHEMA.fields]
 
+# What was published of each trip file.
+SENT_SCHEMA = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("since", T.TimestampType()), T.StructField("complete", T.BooleanType())]
+)
+
 # Fare messages of the lake flow.
 FARE_MESSAGE_SCHEMA = T.StructType(
     [T.StructField("trip_id", T.IntegerType()), T.StructField("fare", T.DoubleType())]

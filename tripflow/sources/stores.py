@@ -2,18 +2,23 @@
 
 * bronze   - raw payloads, append-only, partitioned by (kafka_generation, kafka_partition) so a
              load reads back only the positions of its own generation and partitions.
-* silver   - typed trips, append-only, partitioned by pickup day so a gold refresh reads only
-             the days it recomputes.
+* silver   - typed trips, appended by pickup day so a gold refresh reads only the days it
+             recomputes; a correction replaces whole days in one commit.
 * gold     - one row per pickup day, as versioned snapshots; an upsert writes the merged
              table as a new version in one commit.
 * progress - stage marks, as versioned snapshots per stage; readers take each stage's
              latest version.
 """
 
+import datetime as dt
+import json
 import time
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +30,7 @@ from tripflow.schemas import (
     GOLD_SCHEMA,
     PROGRESS_COLUMNS,
     PROGRESS_SCHEMA,
+    SENT_SCHEMA,
     SILVER_COLUMNS,
     SILVER_SCHEMA,
 )
@@ -77,6 +83,10 @@ class SilverStore:
 
     ``base`` is an optional existing typed-trip table the store continues (columns it lacks
     read as NULL, and its pickup day is derived); appends never touch it.
+
+    Rows are never removed from the files they were appended to. ``write_days`` writes the rows that
+    some days should have instead, and ``commit_days`` makes them count: from then on, readers take
+    those days from there, along with rows whose ids lie above all that were replaced.
     """
 
     spark: SparkSession
@@ -98,64 +108,122 @@ class SilverStore:
         return rows.select(*SILVER_COLUMNS, "trip_date")
 
     def read(self) -> DataFrame:
-        own = _read(self.spark, self.path, self.schema)
-        if self.base is None:
-            return own
-        return self.conform(self.base).unionByName(own)
+        rows = _read(self.spark, self.path, self.schema)
+        if self.base is not None:
+            rows = self.conform(self.base).unionByName(rows)
+        replaced: dict = {}
+        for r in self._replaced_days():
+            replaced.setdefault((r["version"], r["replaced_to"]), []).append(r["trip_date"])
+        if not replaced:
+            return rows
+        gone = [on_days("trip_date", days) & (F.col("id") <= F.lit(top)) for (_, top), days in replaced.items()]
+        rows = rows.where(~reduce(or_, gone))
+        for (version, _), days in replaced.items():
+            rows = rows.unionByName(self.read_days(version).where(on_days("trip_date", days)))
+        return rows
 
     def append(self, rows: DataFrame) -> int:
         """Append rows and return how many there were."""
         return _append(self.conform(rows).hint("rebalance", "trip_date"), self.path, "trip_date")
 
+    def _replaced_days(self) -> list[dict]:
+        latest = latest_version(self.spark, f"{self.path}_days")
+        return [] if latest is None else read_rows(self.spark, latest)
+
+    def write_days(self, rows: DataFrame) -> str:
+        """Write the rows that replace those of their days; nothing changes for readers yet."""
+        version = next_version(self.spark, f"{self.path}_replaced")
+        _append(self.conform(rows).hint("rebalance", "trip_date"), f"{self.path}_replaced/{version}", "trip_date")
+        return version
+
+    def read_days(self, version: str) -> DataFrame:
+        return _read(self.spark, f"{self.path}_replaced/{version}", self.schema)
+
+    def commit_days(self, version: str, days: list, top: int) -> None:
+        """Let a written version stand for all rows of the days (None: no pickup) with ids up to ``top``."""
+        changed = {None if d is None else str(d) for d in days}
+        kept = [r for r in self._replaced_days() if r["trip_date"] not in changed]
+        new = [{"trip_date": d, "version": version, "replaced_to": int(top)} for d in changed]
+        write_rows(self.spark, f"{self.path}_days", kept + new)
+
 
 @dataclass
-class GoldStore:
-    """Daily summary keyed by trip_date, kept as versioned snapshots ``v=<sequence>/``.
+class SnapshotStore:
+    """A small keyed table, kept as versioned snapshots ``v=<sequence>/``.
 
-    The table has one row per day, so every upsert writes the whole merged table as a new
-    version in one commit: readers see all of an upsert's days or none, and nothing earlier
-    is overwritten. Readers take the latest version that was written to its end.
+    Every upsert writes the whole merged table as a new version in one commit: readers see all of an
+    upsert's rows or none, and nothing earlier is overwritten. Readers take the latest version that was
+    written to its end. ``clean_up`` removes versions that no longer count.
     """
 
     spark: SparkSession
     path: str
+    schema: ClassVar[T.StructType]
+    keys: ClassVar[list[str]]
 
     def read(self) -> DataFrame:
         latest = latest_version(self.spark, self.path)
         if latest is None:
-            return self.spark.createDataFrame([], GOLD_SCHEMA)
-        return self.spark.read.schema(GOLD_SCHEMA).parquet(latest).select(*GOLD_COLUMNS)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(latest).select(*self.schema.fieldNames())
 
     def upsert(self, updates: DataFrame) -> bool:
-        """Insert or replace the update days; other days are kept. Skips empty updates.
+        """Insert or replace the updated rows by key; others are kept. Skips empty updates.
 
         The updates are staged first, so the emptiness check and the merge share one
         computation. Returns whether a new version was written.
         """
-        staged, n = stage(self.spark, updates.select(*GOLD_COLUMNS), "gold-updates")
-        if not n:
-            return False
-        merged = upsert(self.read(), staged, ["trip_date"]).select(*GOLD_COLUMNS)
+        staged, n = stage(self.spark, updates.select(*self.schema.fieldNames()), "updates")
+        if n:
+            self._write(upsert(self.read(), staged, self.keys))
+        return n > 0
+
+    def _write(self, rows: DataFrame) -> None:
         version = next_version(self.spark, self.path)
-        merged.repartition(1).write.mode("error").parquet(f"{self.path}/{version}")
-        return True
+        rows.select(*self.schema.fieldNames()).repartition(1).write.mode("error").parquet(f"{self.path}/{version}")
+
+    def clean_up(self, grace_seconds: float = 3600) -> list[str]:
+        """Remove superseded versions and the remains of writes that broke off (see ``remove_superseded``)."""
+        return remove_superseded(self.spark, self.path, grace_seconds)
+
+
+class GoldStore(SnapshotStore):
+    """Daily summary keyed by trip_date."""
+
+    schema, keys = GOLD_SCHEMA, ["trip_date"]
+
+    def replace_days(self, summary: DataFrame, days: list) -> None:
+        """Give the days the summary's rows; a day that has none there loses its row."""
+        self._write(self.read().where(~on_days("trip_date", days)).unionByName(summary.select(*GOLD_COLUMNS)))
+
+
+class SentStore(SnapshotStore):
+    """Per source file since when, and whether completely, its trips were published."""
+
+    schema, keys = SENT_SCHEMA, ["source_file"]
+
+
+def on_days(day: str, days: list) -> Column:
+    """Whether a row is of one of the days, where None stands for no day."""
+    known = [d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in days if d is not None]
+    found = F.coalesce(F.col(day).isin(known), F.lit(False)) if known else F.lit(False)
+    return found | F.col(day).isNull() if None in days else found
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder (empty when it does not exist)."""
     if not path_exists(spark, path):
         return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    location, files = _hadoop(spark, path)
+    return sorted(st.getPath().getName() for st in files.listStatus(location) if st.isDirectory())
 
 
 def next_version(spark: SparkSession, path: str) -> str:
     """A version folder name above every existing ``v=`` folder of ``path``."""
-    existing = [int(v[2:]) for v in list_folders(spark, path) if v.startswith("v=") and v[2:].isdigit()]
-    seq = max([time.time_ns() // 1000, *[e + 1 for e in existing]])
-    return f"v={seq:020d}"
+    seq = max([time.time_ns() // 1000, *[_sequence(v) + 1 for v in _versions(spark, path)]])
+    version = f"v={seq:020d}"
+    _made_here.add(f"{path}/{version}")
+    return version
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
@@ -164,8 +232,68 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     A write that broke off leaves a folder without the marker; it is passed over, so readers and
     the next write go on from the version before it.
     """
-    versions = sorted((v for v in list_folders(spark, path) if v.startswith("v=")), reverse=True)
-    return next((f"{path}/{v}" for v in versions if path_exists(spark, f"{path}/{v}/_SUCCESS")), None)
+    return next((f"{path}/{v}" for v in reversed(_versions(spark, path)) if path_exists(spark, f"{path}/{v}/_SUCCESS")), None)
+
+
+#: Version folders that this process has named, the only ones it may remove.
+_made_here: set[str] = set()
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return [v for v in list_folders(spark, path) if v.startswith("v=") and v[2:].isdigit()]
+
+
+def _sequence(version: str) -> int:
+    """When the version was begun, in microseconds."""
+    return int(version[2:])
+
+
+def remove_superseded(spark: SparkSession, path: str, grace_seconds: float) -> list[str]:
+    """Remove the versions under ``path`` that no longer count, and return their names.
+
+    These are versions before the latest complete one, and writes that broke off. Readers that began
+    with a version can go on for ``grace_seconds`` after the next one was complete, and writers have
+    as long to finish. Only versions that this process wrote are removed; those of earlier runs are
+    left to the storage's lifecycle rules.
+    """
+    latest, versions = latest_version(spark, path), _versions(spark, path)
+    complete = [v for v in versions if path_exists(spark, f"{path}/{v}/_SUCCESS")]
+    oldest = time.time_ns() // 1000 - int(grace_seconds * 1e6)
+    removed = []
+    for version in versions:
+        ended = min((_sequence(v) for v in complete if v > version), default=None) if version in complete else _sequence(version)
+        folder = f"{path}/{version}"
+        if folder != latest and folder in _made_here and ended is not None and ended <= oldest:
+            location, files = _hadoop(spark, folder)
+            files.delete(location, True)
+            removed.append(version)
+    return removed
+
+
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system, as Hadoop's classes."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_rows(spark: SparkSession, path: str, rows: list[dict]) -> None:
+    """Write a few rows as a new version in one file, without a Spark job; the marker completes it."""
+    folder = f"{path}/{next_version(spark, path)}"
+    text = "".join(json.dumps(r, default=str) + "\n" for r in rows)
+    for name, content in (("rows.json", text), ("_SUCCESS", "")):
+        location, files = _hadoop(spark, f"{folder}/{name}")
+        out = files.create(location, False)
+        out.write(bytearray(content.encode()))
+        out.close()
+
+
+def read_rows(spark: SparkSession, folder: str) -> list[dict]:
+    """The rows of a version that ``write_rows`` wrote."""
+    location, files = _hadoop(spark, f"{folder}/rows.json")
+    source = files.open(location)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    source.close()
+    return [json.loads(line) for line in text.split("\n") if line]
 
 
 def _stage_folder(name: str) -> str:
@@ -180,50 +308,60 @@ class ProgressStore:
     Every save writes the stage's whole current marks (one row per log partition, so small)
     as a new version; readers take each stage's latest version, so reading costs the same
     however many runs came before. Different stages write different folders, so a stage's
-    saves never lose another stage's marks; one writer per stage is assumed.
+    saves never lose another stage's marks; one writer per stage is assumed. Marks are a few rows, so
+    they are read and written without Spark jobs.
     """
 
     spark: SparkSession
     path: str
 
-    def _latest(self, folder: str) -> DataFrame | None:
-        latest = latest_version(self.spark, f"{self.path}/{folder}")
-        return None if latest is None else self.spark.read.schema(PROGRESS_SCHEMA).parquet(latest)
+    def _stages(self) -> list[str]:
+        return [f"{self.path}/{d}" for d in list_folders(self.spark, self.path) if d.startswith("stage=")]
+
+    def _rows(self, version: str | None) -> list[dict]:
+        rows = [] if version is None else read_rows(self.spark, version)
+        return [r | {"last_run": r["last_run"] and dt.datetime.fromisoformat(r["last_run"])} for r in rows]
+
+    def rows(self) -> list[dict]:
+        """Every stage's latest marks."""
+        return [r for folder in self._stages() for r in self._rows(latest_version(self.spark, folder))]
 
     def current(self) -> DataFrame:
         """The progress table: every stage's latest marks."""
-        frames = [f for f in (self._latest(d) for d in list_folders(self.spark, self.path) if d.startswith("stage=")) if f is not None]
-        if not frames:
-            return self.spark.createDataFrame([], PROGRESS_SCHEMA)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.select(*PROGRESS_COLUMNS)
-
-    def save(self, rows: DataFrame) -> None:
-        """Record new marks. Rows carry the progress columns; ``last_run`` defaults to now.
-
-        For each stage in ``rows`` the new marks replace that stage's marks of the same log
-        partition (NULL partitions match each other); its other marks are kept.
+        return self.spark.createDataFrame([tuple(r[c] for c in PROGRESS_COLUMNS) for r in self.rows()], PROGRESS_SCHEMA)
+
+    def id_mark(self, stage: str) -> int:
+        """The stage's last processed id, 0 if there is none. Names are compared trimmed and without case."""
+        marks = [r["last_processed_id"] for r in self.rows() if (r["pipeline_name"] or "").strip(" ").lower() == stage]
+        return max((m for m in marks if m is not None), default=0)
+
+    def history(self, stage: str) -> list[dict]:
+        """The marks of every save of a stage that is still stored, oldest first, with their ``step``."""
+        folder = f"{self.path}/{_stage_folder(stage)}"
+        saves = [f"{folder}/{v}" for v in _versions(self.spark, folder) if path_exists(self.spark, f"{folder}/{v}/_SUCCESS")]
+        return [r | {"step": step} for step, version in enumerate(saves) for r in self._rows(version)]
+
+    def save(self, marks: DataFrame | list[dict]) -> None:
+        """Record new marks. Missing progress columns are NULL; ``last_run`` defaults to now.
+
+        For each stage the new marks replace that stage's marks of the same log partition (NULL
+        partitions match each other); its other marks are kept.
         """
-        if "last_run" not in rows.columns:
-            rows = rows.withColumn("last_run", F.current_timestamp())
-        for c in PROGRESS_COLUMNS:
-            if c not in rows.columns:
-                rows = rows.withColumn(c, F.lit(None).cast(PROGRESS_SCHEMA[c].dataType))
-        rows = rows.select(*PROGRESS_COLUMNS)
-        names = {r[0] for r in rows.select("pipeline_name").collect()}
-        for name in names:
-            folder = _stage_folder(name)
-            new = rows.where(F.col("pipeline_name").eqNullSafe(F.lit(name)))
-            old = self._latest(folder)
-            if old is not None:
-                keys = new.select(F.col("pipeline_name").alias("_n"), F.col("log_partition").alias("_p"))
-                same = F.col("pipeline_name").eqNullSafe(F.col("_n")) & F.col("log_partition").eqNullSafe(F.col("_p"))
-                kept = old.join(keys, same, "left_anti").select(*PROGRESS_COLUMNS)
-                new = kept.unionByName(new)
-            target = f"{self.path}/{folder}"
-            new.coalesce(1).write.mode("error").parquet(f"{target}/{next_version(self.spark, target)}")
+        if isinstance(marks, DataFrame):
+            marks = [r.asDict() for r in marks.collect()]
+        stages: dict = {}
+        for mark in marks:
+            row = dict.fromkeys(PROGRESS_COLUMNS) | {"last_run": dt.datetime.now()} | mark
+            stages.setdefault(row["pipeline_name"], []).append({c: row[c] for c in PROGRESS_COLUMNS})
+        for name, new in stages.items():
+            folder = f"{self.path}/{_stage_folder(name)}"
+            changed = {(r["pipeline_name"], r["log_partition"]) for r in new}
+            old = self._rows(latest_version(self.spark, folder))
+            write_rows(self.spark, folder, [r for r in old if (r["pipeline_name"], r["log_partition"]) not in changed] + new)
+
+    def clean_up(self, grace_seconds: float = 3600) -> list[str]:
+        """Remove superseded marks and the remains of saves that broke off (see ``remove_superseded``)."""
+        return [v for folder in self._stages() for v in remove_superseded(self.spark, folder, grace_seconds)]
 
 
 @dataclass
@@ -231,13 +369,19 @@ class Lake:
     """The four stores of one flow under a root folder.
 
     ``bronze_base`` and ``silver_base`` are existing tables the bronze and silver stores
-    continue without copying them.
+    continue without copying them. Silver, gold and the marks can be rebuilt beside the current
+    ones; ``latest`` gives the lake with those of the last rebuild that was completed.
     """
 
     spark: SparkSession
     root: str
     bronze_base: DataFrame | None = None
     silver_base: DataFrame | None = None
+    build: str | None = None
+
+    @property
+    def _built(self) -> str:
+        return self.build or self.root
 
     @property
     def bronze(self) -> BronzeStore:
@@ -245,12 +389,31 @@ class Lake:
 
     @property
     def silver(self) -> SilverStore:
-        return SilverStore(self.spark, f"{self.root}/silver", self.silver_base)
+        return SilverStore(self.spark, f"{self._built}/silver", self.silver_base)
 
     @property
     def gold(self) -> GoldStore:
-        return GoldStore(self.spark, f"{self.root}/gold")
+        return GoldStore(self.spark, f"{self._built}/gold")
 
     @property
     def progress(self) -> ProgressStore:
-        return ProgressStore(self.spark, f"{self.root}/progress")
+        return ProgressStore(self.spark, f"{self._built}/progress")
+
+    @property
+    def sent(self) -> SentStore:
+        return SentStore(self.spark, f"{self.root}/sent")
+
+    def latest(self) -> "Lake":
+        """The lake as readers and loads should use it, after any number of rebuilds."""
+        build = latest_version(self.spark, f"{self.root}/builds")
+        return self if build is None else Lake(self.spark, self.root, self.bronze_base, None, build)
+
+    def new_build(self) -> "Lake":
+        """The same bronze with empty silver, gold and marks, which count once ``complete`` is called."""
+        builds = f"{self.root}/builds"
+        return Lake(self.spark, self.root, self.bronze_base, None, f"{builds}/{next_version(self.spark, builds)}")
+
+    def complete(self) -> None:
+        """Switch silver, gold and marks to this build together."""
+        location, files = _hadoop(self.spark, f"{self.build}/_SUCCESS")
+        files.create(location, False).close()
