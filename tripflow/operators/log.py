@@ -43,6 +43,11 @@ def id_mark(progress: DataFrame, stage: str) -> DataFrame:
     return rows.select(F.coalesce(F.col("mark"), F.lit(0)).cast("long").alias("mark"))
 
 
+def current_generation_of(marks: DataFrame) -> int:
+    """The largest generation of per-partition marks (1 when there is none)."""
+    return marks.agg(F.max("mark_generation")).first()[0] or 1
+
+
 def current_generation(progress: DataFrame) -> DataFrame:
     """One row: the largest bronze mark generation (1 when there is none)."""
     g = bronze_marks(progress).agg(F.max("mark_generation").alias("generation"))
@@ -58,8 +63,8 @@ def resume_points(bounds: DataFrame, marks: DataFrame, force_new_generation: boo
     generation + 1; otherwise each starts at its mark (no mark: its first offset).
 
     Returns one row per partition present in the log or in the marks with ``start_offset``,
-    ``end_offset`` (NULL when the log has no records there), ``mark``, ``generation`` and
-    ``reset``. Both inputs have one row per log partition; the window below runs over that
+    ``end_offset`` (NULL when the log has no records there), ``mark``, ``generation``,
+    ``reset`` and ``first_offset``. Both inputs have one row per log partition; the window below runs over that
     small table only.
     """
     everything = Window.partitionBy()
@@ -86,9 +91,38 @@ def resume_points(bounds: DataFrame, marks: DataFrame, force_new_generation: boo
         F.col("mark"),
         F.when(reset, F.col("g") + 1).otherwise(F.col("g")).cast("int").alias("generation"),
         (F.col("any_reset") == 1).alias("reset"),
+        "first_offset",
     )
 
 
+def retention_gaps(bounds: DataFrame, marks: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Offsets that a log dropped before bronze loaded them, one row per partition that has lost some.
+
+    A gap reaches from the partition's mark to its first retained record. Records in it that bronze
+    holds, from a load that didn't save its mark, aren't lost. Offsets that never carried a record can't
+    be told apart and count as lost. After a reset the offsets are new ones, and nothing is reported.
+    """
+    plan = resume_points(bounds, marks).where("NOT reset AND mark > 0 AND mark < first_offset")
+    gaps = plan.select("partition", "mark", F.col("first_offset").alias("first_retained"))
+    windows = gaps.select("partition", F.col("mark").alias("lo"), (F.col("first_retained") - 1).alias("hi"))
+    held = loaded_keys(bronze, current_generation_of(marks), windows).groupBy(F.col("kafka_partition").alias("partition")).agg(F.count(F.lit(1)).alias("held"))
+    lost = F.col("first_retained") - F.col("mark") - F.coalesce("held", F.lit(0))
+    return gaps.join(held, "partition", "left").select("partition", F.col("mark").alias("mark_offset"), "first_retained", lost.alias("offsets_lost"))
+
+
+def read_ranges(plan: list) -> list[tuple[int, int, int]]:
+    """Per partition (partition, first offset to read, end), in order, for a source that reads ranges.
+
+    ``plan`` is that of a bronze load. With nothing new a range is empty. A partition without records
+    stands at its mark, after a reset at 0.
+    """
+    ranges = []
+    for partition, start, end, mark, _, reset in plan:
+        end = (0 if reset else mark) if end is None else end
+        ranges.append((partition, min(start, end), end))
+    return sorted(ranges)
+
+
 def in_range(
     log: DataFrame, ranges: DataFrame, start: str = "start_offset", end: str | None = "end_offset", min_offset: int | None = None
 ) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import types as T
 
 from tripflow.functions import bytes_to_text, parse_json, parse_timestamp
 from tripflow.operators.envelopes import to_keyed
+from tripflow.operators.log import bronze_marks, log_bounds, read_ranges, retention_gaps
 from tripflow.operators.publish import to_messages
 from tripflow.operators.summaries import daily_summary
 from tripflow.plans import lake as lake_plans
-from tripflow.plans.bronze import load_bronze
+from tripflow.plans.bronze import load_bronze, plan_load
 from tripflow.plans.flow import run_medallion
 from tripflow.plans.gold import refresh_gold
+from tripflow.plans.repair import rebuild, remove_double_loads
 from tripflow.plans.silver import load_silver
 from tripflow.queries.reports import PAGE_SIZE, first_trips
 from tripflow.queries.tables import seeded_lake, table
@@ -25,8 +27,8 @@ from tripflow.schemas import (
     TRIP_FILE_FIELDS,
     TRIP_FILE_SCHEMA,
 )
-from tripflow.session import new_workspace
-from tripflow.sources.log import LogSource
+from tripflow.session import new_workspace, stage
+from tripflow.sources.log import LogSource, range_options
 from tripflow.sources.parquet import read_parquet, write_parquet
 from tripflow.sources.stores import Lake
 
@@ -74,6 +76,23 @@ def forced_generation_reload(spark: SparkSession, root: str) -> DataFrame:
     return _bronze_after(lake, before)
 
 
+def log_retention_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Offsets that the topic dropped before bronze could load them, as found by the load of the rest."""
+    lake = seeded_lake(spark, root, "retention", bronze=True)
+    log = table(spark, root, "ride_log_later")
+    gaps = retention_gaps(log_bounds(log), bronze_marks(lake.progress.current()), lake.bronze.read())
+    gaps, _ = stage(spark, gaps, "retention-gaps")
+    load_bronze(spark, log, lake.bronze, lake.progress)
+    return gaps
+
+
+def broker_read_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """The start and end offsets that the next bronze load hands to the topic's broker."""
+    log = table(spark, root, "ride_log").unionByName(table(spark, root, "ride_log_later"))
+    options = range_options("taxi-rides", read_ranges(plan_load(log, table(spark, root, "progress_marks"))))
+    return spark.createDataFrame([(options["startingOffsets"], options["endingOffsets"])], "starting_offsets string, ending_offsets string")
+
+
 # Silver ------------------------------------------------------------------------------------
 
 
@@ -131,6 +150,18 @@ def upsert_daily_gold(spark: SparkSession, root: str) -> DataFrame:
     return lake.gold.read()
 
 
+def silver_double_load_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Gold after trips that silver holds twice were removed and their days recomputed."""
+    lake = seeded_lake(spark, root, "double-loads", silver=True, gold=True, progress=False)
+    remove_double_loads(spark, lake.silver, lake.gold)
+    return lake.gold.read()
+
+
+def bronze_to_gold_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """The daily summary after silver and gold were built anew from all of bronze."""
+    return rebuild(seeded_lake(spark, root, "rebuild", bronze=True)).gold.read()
+
+
 # Whole flow ------------------------------------------------------------------------------------
 
 
@@ -240,6 +271,19 @@ UNION ALL
 SELECT * FROM u
 """
 
+# Days with trips that silver holds twice are recomputed without the copies; all others stay.
+SILVER_DOUBLE_LOAD_REPAIR_SQL = f"""
+WITH t AS (
+  SELECT *, CAST(tpep_pickup_datetime AS DATE) AS trip_date, kafka_partition IS NOT NULL AND kafka_offset IS NOT NULL
+         AND row_number() OVER (PARTITION BY {", ".join(SILVER_TRIP_COLUMNS)}, kafka_partition, kafka_offset ORDER BY id) > 1 AS copy
+  FROM ride_silver
+), d AS (SELECT DISTINCT trip_date FROM t WHERE copy AND trip_date IS NOT NULL)
+SELECT * FROM daily_gold WHERE trip_date NOT IN (FROM d)
+UNION ALL
+SELECT trip_date, COUNT(*), SUM(total_amount), AVG(fare_amount), AVG(trip_distance), AVG(tip_amount), SUM(passenger_count)
+FROM t WHERE NOT copy AND trip_date IN (FROM d) GROUP BY 1
+"""
+
 FILE_LANDING_SQL = """
 SELECT DISTINCT * FROM trip_files
 """

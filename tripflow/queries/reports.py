@@ -154,6 +154,11 @@ def offset_range_scan(spark: SparkSession, root: str) -> DataFrame:
     return pending_log_rows(spark, root).drop("mark")
 
 
+def payload_field_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per payload field of the trip topic: how often it is given, kept and lost by typed trips."""
+    return quality.payload_field_audit(table(spark, root, "ride_log"))
+
+
 def reset_detection(spark: SparkSession, root: str) -> DataFrame:
     """Per log partition: where the next load starts, under which generation, and if reset."""
     lg = table(spark, root, "ride_log")

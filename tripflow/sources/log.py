@@ -30,7 +30,16 @@ class LogSource:
 
 
 def _offsets_json(topic: str, offsets: dict[int, int]) -> str:
-    return json.dumps({topic: {str(p): int(o) for p, o in offsets.items()}})
+    return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}}, separators=(",", ":"))
+
+
+def range_options(topic: str, ranges: list) -> dict[str, str]:
+    """The options that make Spark's Kafka source read (partition, start, end) ranges; end None: open."""
+    options = {"startingOffsets": _offsets_json(topic, {p: start for p, start, _ in ranges})}
+    # The source wants every partition in both texts; -1 stands for the latest offset.
+    if any(end is not None for *_, end in ranges):
+        options["endingOffsets"] = _offsets_json(topic, {p: -1 if end is None else end for p, _, end in ranges})
+    return options
 
 
 def read_log(spark: SparkSession, source: LogSource, ranges: DataFrame | None = None, ranges_local: list | None = None) -> DataFrame:
@@ -44,15 +53,13 @@ def read_log(spark: SparkSession, source: LogSource, ranges: DataFrame | None =
     if source.is_kafka:
         reader = spark.read.format("kafka").options(**source.kafka)
         if ranges_local:
-            topic = source.topic or source.kafka.get("subscribe")
-            reader = reader.option("startingOffsets", _offsets_json(topic, {p: s for p, s, _ in ranges_local}))
-            ends = {p: e for p, _, e in ranges_local if e is not None}
-            if ends:
-                reader = reader.option("endingOffsets", _offsets_json(topic, ends))
+            reader = reader.options(**range_options(source.topic or source.kafka.get("subscribe"), ranges_local))
         else:
             reader = reader.option("startingOffsets", "earliest").option("endingOffsets", "latest")
         return reader.load().select(*LOG_COLUMNS)
     df = spark.read.schema(LOG_SCHEMA).parquet(source.path).select(*LOG_COLUMNS)
+    if ranges is None and ranges_local:
+        ranges = spark.createDataFrame(ranges_local, "partition int, start_offset long, end_offset long")
     if ranges is not None:
         df = in_range(df, ranges)
     return df
