@@ -55,11 +55,14 @@ def gram_hashes(octets: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
-def span_hashes(octets: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of each span, from sums over the whole text."""
-    weights, inverse = _weights(len(octets))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[octets] * weights)])
-    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+def span_sums(octets: np.ndarray) -> np.ndarray:
+    """Sums over the bytes before each position, from which ``span_hashes`` follows for any span."""
+    return np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[octets] * _weights(len(octets))[0])])
+
+
+def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span."""
+    return mix((sums[end] - sums[start]) * _weights(len(sums) - 1)[1][start] + (end - start).astype(np.uint64))
 
 
 @functools.lru_cache(maxsize=1)
@@ -73,25 +76,39 @@ def _weights(size: int) -> tuple[np.ndarray, np.ndarray]:
     return weights[:size], inverse[:size]
 
 
-def smallest_grams(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with the same smallest gram: ``key, start, size`` of each run.
-
-    The key is a hash of a longer gram around the smallest one. All strings of the run hold it:
-    the one to its right if the smallest gram starts in the string's first half, else to its left.
-    """
-    value = (gram_hashes(octets, GRAM) >> np.uint64(32)).astype(np.uint32)
-    place = np.arange(len(value), dtype=np.int32)
+def smallest_grams(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each string start, where its smallest gram starts, and whether in the string's second half."""
+    value = gram_hashes(octets, GRAM) >> np.uint64(32) << np.uint64(32)
+    value |= np.arange(len(value), dtype=np.uint64)  # of equal grams, the first is the smallest
     width = 1
     while width <= REACH:
         step = min(width, REACH + 1 - width)
-        right = value[step:] < value[:-step]
-        value, place = np.where(right, value[step:], value[:-step]), np.where(right, place[step:], place[:-step])
+        value = np.minimum(value[step:], value[:-step])
         width += step
-    late = place - np.arange(len(place), dtype=np.int32) > REACH // 2
-    start = np.flatnonzero(np.diff(place * 2 + late, prepend=-1))
+    place = (value & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return place, place - np.arange(len(place)) > REACH // 2
+
+
+def name_strings(octets: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of string starts with the same smallest gram: ``key, digest, start, size`` of each run.
+
+    ``octets`` holds texts one after another, which end at ``ends``; no run crosses an end. The key is a
+    hash of a longer gram around the smallest one. All strings of the run hold it: the one to its right
+    if the smallest gram starts in the string's first half, else to its left. The digest is one of all
+    bytes that the run's strings cover.
+    """
+    place, late = smallest_grams(octets)
+    begins = np.concatenate([[0], ends[:-1]])
+    fresh = np.diff(place * 2 + late, prepend=-1) != 0
+    fresh[begins[begins < len(fresh)]] = True
+    start = np.flatnonzero(fresh)
+    last = ends[np.searchsorted(ends, start, side="right")] - LENGTH  # the last string that fits its text
+    size = np.minimum(np.append(start[1:], len(place)), last + 1) - start
+    start, size = start[size > 0], size[size > 0]
     late = late[start]
-    key = gram_hashes(octets, LONG_GRAM)[place[start] - late * (REACH // 2)]
-    return mix(key + late.astype(np.uint64)), start, np.diff(start, append=len(place))
+    gram = place[start] - late * (REACH // 2)
+    sums = span_sums(octets)
+    return mix(span_hashes(sums, gram, gram + LONG_GRAM) + late.astype(np.uint64)), span_hashes(sums, start, start + size + LENGTH - 1), start, size
 
 
 def _version(text: bytes) -> int:
@@ -99,17 +116,37 @@ def _version(text: bytes) -> int:
     return xxhash.xxh32_intdigest(text)
 
 
-def _name_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, int, int, int]]:
+    """Texts with their id, version and the place they start at; long ones in overlapping pieces."""
     for batch in batches:
         for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
             data = text.as_py().encode()
-            octets, version = np.frombuffer(data, dtype=np.uint8), _version(data)
-            for at in range(0, len(octets) - LENGTH + 1, PIECE):
-                key, start, size = smallest_grams(octets[at : at + PIECE + LENGTH - 1])
-                digest = span_hashes(octets[at : at + PIECE + LENGTH - 1], start, start + size + LENGTH - 1)
-                same = np.full(len(key), doc_id), np.full(len(key), version)
-                columns = key.view(np.int64), digest.view(np.int64), *same, (start + at).astype(np.int32), size.astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "digest", "id", "version", "start", "size"])
+            version = _version(data)
+            for at in range(0, len(data) - LENGTH + 1, PIECE):
+                yield data[at : at + PIECE + LENGTH - 1], doc_id, version, at
+
+
+def _name_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Short texts are named together, up to the size of a piece."""
+
+    def named():
+        ends = np.cumsum([len(data) for data, *_ in held])
+        key, digest, start, size = name_strings(np.frombuffer(b"".join(data for data, *_ in held), dtype=np.uint8), ends)
+        owner = np.searchsorted(ends, start, side="right")
+        doc_id, version, at = (np.array(c, dtype=np.int64)[owner] for c in list(zip(*held))[1:])
+        start = start - (ends - np.diff(ends, prepend=0))[owner] + at
+        columns = key.view(np.int64), digest.view(np.int64), doc_id, version, start.astype(np.int32), size.astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "digest", "id", "version", "start", "size"])
+
+    held, total = [], 0
+    for piece in _pieces(batches):
+        if held and total + len(piece[0]) > PIECE:
+            yield named()
+            held, total = [], 0
+        held.append(piece)
+        total += len(piece[0])
+    if held:
+        yield named()
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -243,11 +280,11 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     places = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_name_strings, PLACES)
     shared = places.select("key").groupBy("key").count().where("count > 1").select("key")
     places = places.join(shared, "key", "left_semi")
-    # A place as one number, so that the first of each digest is found by a plain minimum.
+    # A place as one number, so that the first of equal runs is found by a plain minimum.
     places = places.withColumn("place", F.col("id").cast("decimal(19,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("start"))
     places, _ = stage(spark, places, "string-places")
-    first = places.groupBy("digest").agg(F.min("place").alias("first"))
-    settled, _ = stage(spark, places.join(first, "digest").select("key", "id", "version", "start", "size", (F.col("place") > F.col("first")).alias("again")), "string-copies")
+    first = places.groupBy("key", "digest").agg(F.min("place").alias("first"))
+    settled, _ = stage(spark, places.join(first, ["key", "digest"]).select("key", "id", "version", "start", "size", (F.col("place") > F.col("first")).alias("again")), "string-copies")
     copies = settled.where("again").select("id", "version", F.col("start").cast("long").alias("start"), (F.col("start") + F.col("size") + LENGTH - 1).cast("long").alias("end"))
 
     samples = settled.where("NOT again")
