@@ -30,8 +30,12 @@ def edited(words, times, seed):
     return " ".join(words)
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    """Groups of copies edited lightly and heavily, one of them larger than a bucket."""
+@pytest.mark.parametrize("task_bucket, block_shingles", [(4096, 1_000_000), (60, 5000)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, task_bucket, block_shingles):
+    """Groups of copies edited lightly and heavily, one of them larger than a bucket; also with
+    buckets that don't fit into a task and with classes dealt to several blocks."""
+    monkeypatch.setattr(near_duplicates, "TASK_BUCKET", task_bucket)
+    monkeypatch.setattr(near_duplicates, "CLASS_BLOCK_SHINGLES", block_shingles)
     base = [[f"w{g}x{i}" for i in range(150)] for g in range(3)]
     texts = [edited(base[0], k % 4, k) for k in range(120)] + [edited(base[1], k, k) for k in range(12)] + [edited(base[2], 2, k) for k in range(3)]
     rows = [(5000 + i, t) for i, t in enumerate(texts)] + TEXTS
@@ -46,11 +50,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
 
 
-def test_runs_are_added_for_texts_made_of_shared_passages(spark, monkeypatch):
+@pytest.mark.parametrize("task_bucket", [4096, 100])
+def test_runs_are_added_for_texts_made_of_shared_passages(spark, monkeypatch, task_bucket):
     """Every passage is in many texts, so paths are split often, and more runs are needed than the
     first few. Small buckets stand in for the depth that a large corpus reaches."""
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 3)
     monkeypatch.setattr(near_duplicates, "RUNS", 3)
+    monkeypatch.setattr(near_duplicates, "TASK_BUCKET", task_bucket)
     at = random.Random(7)
     passages = [[f"p{p}w{i}" for i in range(20)] for p in range(160)]
     rows = []

@@ -5,6 +5,7 @@
    from its set.
 2. Each run splits the nodes by a few of these tokens, and splits buckets again by further tokens
    of the path that led to them, until they are small. Small buckets are compared pair by pair.
+   Buckets that fit into one task are split to the end there; only larger ones are shuffled again.
    Similar sets share a path in most runs, but less often the more splits it takes. Sets that
    needed many splits therefore go through further runs, until a pair at the threshold is missed
    less than once in a hundred times at the depth that was reached.
@@ -16,7 +17,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,9 +36,12 @@ TOKENS = 128
 RUNS = 10
 MISSED = 0.01
 SMALL_BUCKET = 48
+#: Buckets of up to this many nodes (half a kilobyte each) are split further inside one task.
+TASK_BUCKET = 4096
 #: Estimates from 128 tokens are off by 0.04 on average; these bounds leave room for that.
 CANDIDATE, NEAR_FIRST, TIED_TO_FIRST = 0.62, 0.6, 0.3
-CLASS_BLOCK = 1000
+#: Classes are compared in blocks of about this many nodes, and of about this many word runs.
+CLASS_BLOCK, CLASS_BLOCK_SHINGLES = 1000, 1_000_000
 BUCKETS = 1 << 20
 
 _FACTORS = np.random.default_rng(23).integers(0, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,19 +85,21 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 def signatures(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``id, node, tokens``: equal sets have the same node; texts without words have none."""
+    """``id, node, tokens, n_shingles``: equal sets have the same node; texts without words have none."""
 
     def sign(batches):
         for batch in batches:
-            nodes, values = [], []
+            nodes, values, sizes = [], [], []
             for text in batch.column("text"):
                 found = shingle_set(text.as_py())
                 nodes.append(_node(found))
                 values.append(tokens(found).tobytes() if len(found) else None)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(nodes, pa.int64()), pa.array(values, pa.binary())], ["id", "node", "tokens"])
+                sizes.append(len(found))
+            arrays = [batch.column("id"), pa.array(nodes, pa.int64()), pa.array(values, pa.binary()), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "node", "tokens", "n_shingles"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(sign, "id long, node long, tokens binary")
+    return texts.mapInArrow(sign, "id long, node long, tokens binary, n_shingles long")
 
 
 def _starts(done: int, runs: int) -> np.ndarray:
@@ -106,32 +112,83 @@ def _drawn(paths: np.ndarray) -> np.ndarray:
     return mix(paths[:, None] ^ mix(np.arange(1, TOKENS + 1, dtype=np.uint64))) < np.uint64(2**64 / (SIMILARITY * TOKENS))
 
 
+def _steps(paths: np.ndarray, values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The next step of each path with the row it belongs to. Tokens are drawn by the path, so that
+    all sets in a bucket are split by the same draw; row ``rows[i]`` of ``values`` is on ``paths[i]``."""
+    different, which = np.unique(paths, return_inverse=True)
+    at, token = np.nonzero(_drawn(different)[which])
+    drawn = values[rows[at], token].astype(np.uint64) << np.uint64(8) | token.astype(np.uint64)
+    return mix(paths[at] * np.uint64(31) + mix(drawn)), rows[at]
+
+
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The next step of each path: tokens are drawn by the path, so that all sets in a bucket are
-    split by the same draw."""
     for batch in batches:
         paths = batch.column("path").to_numpy().view(np.uint64)
-        row, token = np.nonzero(_drawn(paths))
-        steps = mix(paths[row] * np.uint64(31) + mix(_matrix(batch.column("tokens"))[row, token].astype(np.uint64) << np.uint64(8) | token.astype(np.uint64)))
-        yield _batch(path=steps.view(np.int64), node=batch.column("node").to_numpy()[row])
+        steps, rows = _steps(paths, _matrix(batch.column("tokens")), np.arange(len(paths)))
+        yield _batch(path=steps.view(np.int64), node=batch.column("node").to_numpy()[rows])
 
 
-def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of small buckets. Rows come sorted by path; row i is compared with row
-    i + 1, then i + 2 and so on, for all buckets at once."""
-    path, node, values = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros((0, TOKENS), dtype="<u4")
-    for batch in batches:
-        path = np.concatenate([path, batch.column("path").to_numpy()])
-        node = np.concatenate([node, batch.column("node").to_numpy()])
-        values = np.concatenate([values, _matrix(batch.column("tokens"))])
-        for lag in range(1, SMALL_BUCKET):
-            at = np.flatnonzero(path[:-lag] == path[lag:])
+def _alike(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The share of equal tokens of each pair of rows."""
+    shares = [(values[left[k : k + 8192]] == values[right[k : k + 8192]]).mean(axis=1) for k in range(0, len(left), 8192)]
+    return np.concatenate(shares) if shares else np.zeros(0)
+
+
+def _search(path: np.ndarray, node: np.ndarray, values: np.ndarray, depth: int, small: int, enough: int) -> Iterator[pa.RecordBatch]:
+    """Split whole buckets until all are small. All buckets take each step together.
+
+    Gives the ties ``a, b``, and for nodes on a path of more than ``enough`` splits ``a, splits``.
+    """
+    order = np.argsort(node, kind="stable")
+    path, node, values = path[order].view(np.uint64), node[order], values[order]
+    rows = np.arange(len(path))
+    while len(path):
+        order = np.lexsort((rows, path))
+        path, rows = path[order], rows[order]
+        starts = np.flatnonzero(np.concatenate([[True], path[1:] != path[:-1]]))
+        sizes = np.diff(np.append(starts, len(path)))
+        first, size = np.repeat(rows[starts], sizes), np.repeat(sizes, sizes)
+
+        inside, at_path = rows[size <= small], path[size <= small]
+        for lag in range(1, small):  # row i with row i + lag, for all small buckets at once
+            at = np.flatnonzero(at_path[:-lag] == at_path[lag:])
             if not len(at):
                 break
-            at = at[(values[at] == values[at + lag]).mean(axis=1) >= CANDIDATE]
-            yield _batch(a=node[at], b=node[at + lag])
-        rest = max(0, len(path) - SMALL_BUCKET)  # a bucket may go on in the next batch
-        path, node, values = path[rest:], node[rest:], values[rest:]
+            at = at[_alike(values, inside[at], inside[at + lag]) >= CANDIDATE]
+            yield _ties(node[inside[at]], node[inside[at + lag]])
+
+        path, rows, first = path[size > small], rows[size > small], first[size > small]
+        alike = _alike(values, rows, first)
+        yield _ties(node[first[alike >= TIED_TO_FIRST]], node[rows[alike >= TIED_TO_FIRST]])
+        path, rows = path[alike < NEAR_FIRST], rows[alike < NEAR_FIRST]
+        depth += 1
+        if depth > enough:
+            yield _ties(np.unique(node[rows]), None, depth)
+        path, rows = _steps(path, values, rows)
+
+
+def _ties(a: np.ndarray, b: np.ndarray | None, splits: int | None = None) -> pa.RecordBatch:
+    ends = pa.nulls(len(a), pa.int64()) if b is None else pa.array(b)
+    return pa.RecordBatch.from_arrays([pa.array(a), ends, pa.array([splits] * len(a), pa.int32())], ["a", "b", "splits"])
+
+
+def _search_buckets(depth: int, small: int, enough: int) -> Callable:
+    """Search buckets whose rows come sorted by path, a few thousand rows of whole buckets at a time."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append((batch.column("path").to_numpy(), batch.column("node").to_numpy(), _matrix(batch.column("tokens"))))
+            rows += len(batch)
+            if rows >= 2 * TASK_BUCKET:
+                path, node, values = (np.concatenate(c) for c in zip(*held))
+                whole = int(np.searchsorted(path, path[-1]))  # the last bucket may go on in the next batch
+                yield from _search(path[:whole], node[:whole], values[:whole], depth, small, enough)
+                held, rows = [(path[whole:], node[whole:], values[whole:])], len(path) - whole
+        if rows:
+            yield from _search(*(np.concatenate(c) for c in zip(*held)), depth, small, enough)
+
+    return search
 
 
 def _compare_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,41 +226,46 @@ def candidate_ties(nodes: DataFrame) -> DataFrame:
     """
     spark = nodes.sparkSession
     folder = new_workspace(spark, "near-ties")
-    done, runs = 0, RUNS
-    while runs > done:
-        depth, nodes = _tie(nodes, done, runs, folder)
+    done, runs, part = 0, RUNS, nodes
+    while True:
+        _tie(part, done, runs, f"{folder}/runs={runs}")
+        deep = spark.read.schema("a long, b long, splits int").parquet(f"{folder}/runs={runs}").where("splits IS NOT NULL")
+        depth = deep.agg(F.max("splits")).first()[0]
+        if depth is None:
+            return spark.read.schema("a long, b long").parquet(folder).where("b IS NOT NULL").select("a", "b")
+        part, _ = stage(spark, nodes.join(deep.select(F.col("a").alias("node")).distinct(), "node", "left_semi"), "near-deep")
         done, runs = runs, runs_needed(depth)
-    return spark.read.schema("a long, b long").parquet(folder)
-
 
-def _tie(nodes: DataFrame, done: int, runs: int, folder: str) -> tuple[int, DataFrame | None]:
-    """Write the ties that the runs from ``done`` to ``runs`` find.
 
-    Returns the most splits of any path, and the nodes with a path of more splits than that many
-    runs allow for.
-    """
+def _tie(nodes: DataFrame, done: int, runs: int, folder: str) -> None:
+    """Write the ties ``a, b`` that the runs from ``done`` to ``runs`` find, and as ``a, splits`` the
+    nodes with a path of more splits than that many runs allow for."""
     spark = nodes.sparkSession
+    enough = 1
+    while runs_needed(enough + 1) <= runs:
+        enough += 1
     starts = F.explode(F.array(*(F.lit(int(x)) for x in _starts(done, runs).view(np.int64))))
-    open_, depth, deep = nodes.select(starts.alias("path"), "node", "tokens"), 0, None
-    while depth == 0 or not open_.isEmpty():
-        depth += 1
-        if deep is None and runs_needed(depth) > runs:
-            deep, _ = stage(spark, open_.select("node", "tokens").dropDuplicates(["node"]), "near-deep")
-        paths = open_.mapInArrow(_split, "path long, node long")
-        paths, _ = stage(spark, paths, "near-paths")
+    open_, depth, ties = nodes.select(starts.alias("path"), "node", "tokens"), 1, "a long, b long, splits int"
+    while True:
+        paths, _ = stage(spark, open_.mapInArrow(_split, "path long, node long"), "near-paths")
         sizes = paths.groupBy("path").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("first")).where("size > 1")
-        live, _ = stage(spark, paths.join(sizes, "path").join(nodes, "node"), "near-buckets")
-        small = live.where(F.col("size") <= SMALL_BUCKET).select("path", "node", "tokens")
-        small.repartition("path").sortWithinPartitions("path").mapInArrow(_compare_buckets, "a long, b long").distinct().write.mode("append").parquet(folder)
-        large = live.where(F.col("size") > SMALL_BUCKET)
+        live, _ = stage(spark, paths.join(sizes, "path"), "near-buckets")
+        fitting = live.where(F.col("size") <= TASK_BUCKET).join(nodes, "node").select("path", "node", "tokens")
+        search = _search_buckets(depth, SMALL_BUCKET, enough)
+        fitting.repartition("path").sortWithinPartitions("path").mapInArrow(search, ties).distinct().write.mode("append").parquet(folder)
+        large = live.where(F.col("size") > TASK_BUCKET)
         if large.isEmpty():
-            break
+            return
+        large = large.join(nodes, "node")
         first = large.where("node = first").select("path", F.col("tokens").alias("first_tokens")).dropDuplicates(["path"])
         compared = large.join(first, "path").select("path", "node", "tokens", "first", "first_tokens").mapInArrow(_compare_first, "path long, node long, tokens binary, first long, alike double")
         compared, _ = stage(spark, compared, "near-first")
-        compared.where(F.col("alike") >= TIED_TO_FIRST).select(F.col("first").alias("a"), F.col("node").alias("b")).distinct().write.mode("append").parquet(folder)
+        found = compared.where(F.col("alike") >= TIED_TO_FIRST).select(F.col("first").alias("a"), F.col("node").alias("b"), F.lit(None).cast("int").alias("splits"))
         open_ = compared.where(F.col("alike") < NEAR_FIRST).select("path", "node", "tokens")
-    return depth, deep
+        depth += 1
+        if depth > enough:
+            found = found.union(open_.select("node", F.lit(None).cast("long"), F.lit(depth)))
+        found.distinct().write.mode("append").parquet(folder)
 
 
 def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,9 +333,9 @@ def _sets(docs: DataFrame, members: DataFrame, id_column: str, text_column: str)
 
 
 def _compare_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact links within each class. A large class is dealt to blocks of about 1000 nodes, and
+    """Exact links within each class. A class with many nodes or long texts is dealt to blocks, and
     every pair of blocks is compared in a group of its own."""
-    blocks = F.ceil(F.col("size") / CLASS_BLOCK).cast("int")
+    blocks = F.ceil(F.greatest(F.col("size") / CLASS_BLOCK, F.col("shingles_in_class") / CLASS_BLOCK_SHINGLES)).cast("int")
     dealt = members.select("node", "root", "copies", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     pairs = dealt.select("node", "root", "copies", "block", other).withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
@@ -299,12 +361,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     signed, _ = stage(spark, signatures(docs, id_column, text_column), "near-signatures")
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("tokens").alias("tokens"))
-    copies = signed.where("node IS NOT NULL").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"))
+    copies = signed.where("node IS NOT NULL").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"), F.first("n_shingles").alias("n_shingles"))
     nodes, _ = stage(spark, nodes, "near-nodes")
     loose = components(candidate_ties(nodes))
 
     members = loose.join(copies, "node")
-    sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles_in_class"))
     members, _ = stage(spark, members.join(sizes, "root"), "near-classes")
     compared, _ = stage(spark, _compare_classes(members, _sets(docs, members, id_column, text_column)), "near-links")
 
