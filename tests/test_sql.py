@@ -13,6 +13,7 @@ CASES = {
     "daily_summary": (reports.daily_summary, reports.DAILY_SUMMARY_SQL),
     "partition_lag": (reports.partition_lag, reports.PARTITION_LAG_SQL),
     "zone_daily_demand": (reports.zone_daily_demand, reports.ZONE_DAILY_DEMAND_SQL),
+    "zone_pair_travel_times": (reports.zone_pair_travel_times, reports.ZONE_PAIR_TRAVEL_TIMES_SQL),
     "daily_summary_nan_as_null": (reports.daily_summary_nan_as_null, reports.DAILY_SUMMARY_NAN_AS_NULL_SQL),
     "global_fare_summary": (reports.global_fare_summary, reports.GLOBAL_FARE_SUMMARY_SQL),
     "log_bounds": (reports.log_bounds, reports.LOG_BOUNDS_SQL),

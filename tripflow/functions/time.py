@@ -47,3 +47,16 @@ def time_text(ts: Column | str) -> Column:
     whole = F.date_format(t, "yyyy-MM-dd HH:mm:ss")
     fraction = F.regexp_replace(F.date_format(t, "SSSSSS"), "0+$", "")
     return F.when(fraction == "", whole).otherwise(F.concat(whole, F.lit("."), fraction))
+
+
+def utc_clock(ts: Column | str) -> Column:
+    """UTC wall-clock reading of an instant as a zone-less timestamp, whatever the session time zone."""
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one zone-less timestamp to another, fractions kept; no zone's clock changes apply."""
+    gap = _col(end) - _col(start)
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    return (part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")).cast("double")

@@ -16,6 +16,7 @@ from tripflow.plans import lake as lake_plans
 from tripflow.plans.bronze import load_bronze, plan_load
 from tripflow.plans.flow import run_medallion
 from tripflow.plans.gold import refresh_gold
+from tripflow.plans.quarantine import load_checked_trips, read_quarantine
 from tripflow.plans.repair import rebuild, remove_double_loads
 from tripflow.plans.silver import load_silver
 from tripflow.queries.reports import PAGE_SIZE, first_trips
@@ -177,6 +178,13 @@ def log_to_gold_backfill(spark: SparkSession, root: str) -> DataFrame:
     return run_medallion(spark, table(spark, root, "ride_log"), lake)
 
 
+def quarantine_bad_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The records that a checked load kept out of silver and gold, one row per reason."""
+    lake = Lake(spark, new_workspace(spark, "checked"))
+    load_checked_trips(spark, table(spark, root, "ride_log"), lake)
+    return read_quarantine(spark, lake).select(F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"), F.explode("reasons").alias("reason"))
+
+
 # Files and publishing ------------------------------------------------------------------------
 
 

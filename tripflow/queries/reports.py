@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import pickup_day
-from tripflow.operators import envelopes, ids, log, quality, refine, summaries
+from tripflow.operators import envelopes, ids, log, quality, refine, summaries, travel
 from tripflow.operators.days import affected_days as days_of
 from tripflow.operators.days import restrict_to
 from tripflow.operators.ticks import candles, normalize_ticks
@@ -452,3 +452,22 @@ FROM ride_silver
 WHERE tpep_pickup_datetime IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def zone_pair_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """The typical travel time between zones for each hour of the day, unmoved by absurd trips."""
+    return travel.zone_pair_travel_times(table(spark, root, "ride_silver"))
+
+
+ZONE_PAIR_TRAVEL_TIMES_SQL = """
+SELECT pulocationid, dolocationid, CAST(hour(tpep_pickup_datetime) AS INT) AS pickup_hour, COUNT(*) AS trips,
+       median(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1e6 AS typical_seconds
+FROM ride_silver
+WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL AND tpep_dropoff_datetime > tpep_pickup_datetime
+GROUP BY 1, 2, 3
+"""
+
+
+def cab_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Each cab's working shifts: trips, revenue and time with passengers."""
+    return travel.cab_shifts(travel.keyed_trips(table(spark, root, "ride_log")))
