@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import pickup_day
-from tripflow.operators import envelopes, ids, log, quality, refine, summaries, travel
+from tripflow.operators import envelopes, fares, ids, log, quality, refine, summaries, travel
 from tripflow.operators.days import affected_days as days_of
 from tripflow.operators.days import restrict_to
 from tripflow.operators.ticks import candles, normalize_ticks
@@ -14,6 +14,7 @@ from tripflow.schemas import BRONZE_STAGE, GOLD_STAGE, SILVER_STAGE
 
 PAGE_SIZE = 50_000
 LOAD_GENERATION = 2
+ESTIMATED_SINCE = "2024-03-01"
 
 
 def _marks(spark, root):
@@ -471,3 +472,8 @@ GROUP BY 1, 2, 3
 def cab_shifts(spark: SparkSession, root: str) -> DataFrame:
     """Each cab's working shifts: trips, revenue and time with passengers."""
     return travel.cab_shifts(travel.keyed_trips(table(spark, root, "ride_log")))
+
+
+def fare_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """What each newer trip should have cost, going by the distance, time and fare of earlier trips."""
+    return fares.fare_estimates(table(spark, root, "ride_silver"), ESTIMATED_SINCE)
