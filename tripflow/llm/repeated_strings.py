@@ -29,8 +29,8 @@ LENGTH = 100
 GRAM = 32
 REACH = LENGTH - GRAM  # how far into a string its smallest gram can start
 LONG_GRAM = GRAM + REACH // 2
-PIECE = 1 << 20
-BLOCK_BYTES = 1 << 20
+PIECE = 1 << 17  # its arrays of eight bytes a place stay in the processor's cache
+BLOCK_BYTES = 1 << 17
 LARGE_GROUP = 4096
 BUCKETS = 1 << 20
 LAST = (1 << 63) - 1
@@ -76,9 +76,10 @@ def _weights(size: int) -> tuple[np.ndarray, np.ndarray]:
     return weights[:size], inverse[:size]
 
 
-def smallest_grams(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def smallest_grams(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each string start, where its smallest gram starts, and whether in the string's second half."""
-    value = gram_hashes(octets, GRAM) >> np.uint64(32) << np.uint64(32)
+    value = (sums[GRAM:] - sums[:-GRAM]) * _weights(len(sums) - GRAM)[1]
+    value = value >> np.uint64(32) << np.uint64(32)
     value |= np.arange(len(value), dtype=np.uint64)  # of equal grams, the first is the smallest
     width = 1
     while width <= REACH:
@@ -89,15 +90,14 @@ def smallest_grams(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, place - np.arange(len(place)) > REACH // 2
 
 
-def name_strings(octets: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of string starts with the same smallest gram: ``key, digest, start, size`` of each run.
+def string_runs(sums: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of string starts with the same smallest gram: ``key, start, size`` of each run.
 
-    ``octets`` holds texts one after another, which end at ``ends``; no run crosses an end. The key is a
-    hash of a longer gram around the smallest one. All strings of the run hold it: the one to its right
-    if the smallest gram starts in the string's first half, else to its left. The digest is one of all
-    bytes that the run's strings cover.
+    ``sums`` are those of texts one after another, which end at ``ends``; no run crosses an end. The
+    key is a hash of a longer gram around the smallest one. All strings of the run hold it: the one to
+    its right if the smallest gram starts in the string's first half, else to its left.
     """
-    place, late = smallest_grams(octets)
+    place, late = smallest_grams(sums)
     begins = np.concatenate([[0], ends[:-1]])
     fresh = np.diff(place * 2 + late, prepend=-1) != 0
     fresh[begins[begins < len(fresh)]] = True
@@ -107,8 +107,7 @@ def name_strings(octets: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]
     start, size = start[size > 0], size[size > 0]
     late = late[start]
     gram = place[start] - late * (REACH // 2)
-    sums = span_sums(octets)
-    return mix(span_hashes(sums, gram, gram + LONG_GRAM) + late.astype(np.uint64)), span_hashes(sums, start, start + size + LENGTH - 1), start, size
+    return mix(span_hashes(sums, gram, gram + LONG_GRAM) + late.astype(np.uint64)), start, size
 
 
 def _version(text: bytes) -> int:
@@ -126,27 +125,40 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, int, int
                 yield data[at : at + PIECE + LENGTH - 1], doc_id, version, at
 
 
-def _name_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Short texts are named together, up to the size of a piece."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray]]:
+    """Pieces taken together up to the size of one: the pieces, their ends and the sums over their bytes."""
 
-    def named():
-        ends = np.cumsum([len(data) for data, *_ in held])
-        key, digest, start, size = name_strings(np.frombuffer(b"".join(data for data, *_ in held), dtype=np.uint8), ends)
-        owner = np.searchsorted(ends, start, side="right")
-        doc_id, version, at = (np.array(c, dtype=np.int64)[owner] for c in list(zip(*held))[1:])
-        start = start - (ends - np.diff(ends, prepend=0))[owner] + at
-        columns = key.view(np.int64), digest.view(np.int64), doc_id, version, start.astype(np.int32), size.astype(np.int32)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "digest", "id", "version", "start", "size"])
+    def block():
+        octets = np.frombuffer(b"".join(data for data, *_ in held), dtype=np.uint8)
+        return held, np.cumsum([len(data) for data, *_ in held]), span_sums(octets)
 
     held, total = [], 0
     for piece in _pieces(batches):
         if held and total + len(piece[0]) > PIECE:
-            yield named()
+            yield block()
             held, total = [], 0
         held.append(piece)
         total += len(piece[0])
     if held:
-        yield named()
+        yield block()
+
+
+def _string_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only the keys of all runs of strings."""
+    for _, ends, sums in _blocks(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(string_runs(sums, ends)[0].view(np.int64))], ["key"])
+
+
+def _name_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs of strings with their keys, places and a digest of all bytes that a run's strings cover."""
+    for held, ends, sums in _blocks(batches):
+        key, start, size = string_runs(sums, ends)
+        digest = span_hashes(sums, start, start + size + LENGTH - 1)
+        owner = np.searchsorted(ends, start, side="right")
+        doc_id, version, at = (np.array(c, dtype=np.int64)[owner] for c in list(zip(*held))[1:])
+        start = start - (ends - np.diff(ends, prepend=0))[owner] + at
+        columns = key.view(np.int64), digest.view(np.int64), doc_id, version, start.astype(np.int32), size.astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "digest", "id", "version", "start", "size"])
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -176,12 +188,19 @@ def transform(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Suffixes are ordered by at least their first ``LENGTH`` bytes; the order of longer ties has no
     effect on shorter prefixes.
     """
-    rank, known = octets.astype(np.int64), 1
-    while known < LENGTH:
-        rank = np.unique(rank * (len(octets) + 256) + np.roll(rank, -known), return_inverse=True)[1]
+    count, known = len(octets), 8
+    around = np.resize(octets, count + known)
+    value = np.zeros(count, dtype=np.uint64)
+    for k in range(known):
+        value = value << np.uint64(8) | around[k : k + count]
+    while True:
+        order = np.argsort(value)
+        if known >= LENGTH:
+            return order, octets[order - 1]
+        rank = np.empty(count, dtype=np.int64)
+        rank[order] = np.cumsum(np.diff(value[order], prepend=value[order[0]]) != 0)
+        value = rank * count + np.roll(rank, -known)
         known *= 2
-    order = np.argsort(rank, kind="stable")
-    return order, octets[order - 1]
 
 
 def equal_prefixes(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -277,8 +296,9 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = docs.sparkSession
     texts = _texts(docs, id_column, text_column)
-    places = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(_name_strings, PLACES)
-    shared = places.select("key").groupBy("key").count().where("count > 1").select("key")
+    long_enough = texts.where(F.octet_length("text") >= LENGTH)
+    places = long_enough.mapInArrow(_name_strings, PLACES)
+    shared = long_enough.mapInArrow(_string_keys, "key long").groupBy("key").count().where("count > 1").select("key")
     places = places.join(shared, "key", "left_semi")
     # A place as one number, so that the first of equal runs is found by a plain minimum.
     places = places.withColumn("place", F.col("id").cast("decimal(19,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("start"))
