@@ -70,6 +70,14 @@ def test_counts_match_and_each_text_is_encoded_once(spark, work, reference, toke
     assert spark.read.parquet(work).count() == len({t or "" for _, t in TEXTS}) + 1
 
 
+def test_texts_with_stored_counts_are_not_read_again(spark, work, tokenizer, monkeypatch):
+    first = sorted(map(str, token_counts.count_tokens(frame(spark), work, tokenizer).collect()))
+    counted = []
+    monkeypatch.setattr(token_counts, "_count_missing", lambda *args: counted.append(args))
+    assert sorted(map(str, token_counts.count_tokens(frame(spark), work, tokenizer).collect())) == first
+    assert not counted
+
+
 def test_counts_of_another_tokenizer_are_not_reused(spark, work, tokenizer):
     docs = frame(spark, [(1, "Größe und Maß")])
     other = TokenizerFile.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -1,8 +1,8 @@
 """Token counts of documents, kept in a cache by content so that no text is encoded twice.
 
 The cache is a Parquet table of ``tokenizer, digest, n_tokens``. A run joins the digests of its
-texts with the counts stored for the same tokenizer version, encodes each distinct text that is
-missing once, and appends those counts.
+texts with the counts stored for the same tokenizer version. Only texts whose digests are missing
+are then read, encoded once each, and their counts appended.
 """
 
 import pyarrow as pa
@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.tokenizer import TokenizerFile
+from tripflow.session import stage
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
+BUCKETS = 1 << 20
 
 
 def cached_counts(spark: SparkSession, cache: str, version: str) -> DataFrame:
@@ -29,14 +31,29 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: TokenizerFile, id_colum
 
     Null is the only thing normalised: any other change to a text could change its tokens.
     Copies are combined before the shuffle, so a text that fills a third of the table moves once
-    per task. An empty table gives no rows. ``cache`` is a folder that all executors share.
+    per task; texts with stored counts don't move. An empty table gives no rows. ``cache`` is a
+    folder that all executors share.
     """
     spark = docs.sparkSession
     content = F.coalesce(F.col(text_column), F.lit(""))
     digest = F.unhex(F.sha2(content.cast("binary"), 256))
     known = cached_counts(spark, cache, tokenizer.version)
-    texts = docs.select(digest.alias("digest"), content.alias("content")).dropDuplicates(["digest"])
-    shared = spark.sparkContext.broadcast(tokenizer)
+    rows = docs.select(F.col(id_column).alias("id"), F.octet_length(content).cast("long").alias("n_bytes"), digest.alias("digest"))
+    missing, n_missing = stage(spark, rows.select("digest").distinct().join(known, "digest", "left_anti"), "missing-digests")
+    if n_missing:
+        _count_missing(docs.select(digest.alias("digest"), content.alias("content")), missing, cache, tokenizer)
+    return rows.join(cached_counts(spark, cache, tokenizer.version), "digest").select("id", "n_bytes", "n_tokens")
+
+
+def _count_missing(texts: DataFrame, missing: DataFrame, cache: str, tokenizer: TokenizerFile) -> None:
+    """Encode each distinct text whose digest is missing, and store its count.
+
+    The hash buckets of the missing digests, at most ``BUCKETS``, keep most other texts from moving.
+    """
+    bucket = F.pmod(F.xxhash64("digest"), F.lit(BUCKETS)).alias("bucket")
+    wanted = F.broadcast(missing.select(bucket).distinct())
+    texts = texts.withColumn("bucket", bucket).join(wanted, "bucket", "left_semi").select("digest", "content").dropDuplicates(["digest"])
+    shared = texts.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches):
         encoder = shared.value.encoder()
@@ -44,8 +61,5 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: TokenizerFile, id_colum
             counts = [len(encoder(text.as_py())) for text in batch.column("content")]
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
-    misses = texts.join(known, "digest", "left_anti").select("digest", "content")
-    counted = misses.mapInArrow(encode, "digest binary, n_tokens long")
+    counted = texts.join(missing, "digest", "left_semi").select("digest", "content").mapInArrow(encode, "digest binary, n_tokens long")
     counted.select(F.lit(tokenizer.version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
-    rows = docs.select(F.col(id_column).alias("id"), F.octet_length(content).cast("long").alias("n_bytes"), digest.alias("digest"))
-    return rows.join(cached_counts(spark, cache, tokenizer.version), "digest").select("id", "n_bytes", "n_tokens")
