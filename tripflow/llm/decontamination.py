@@ -4,8 +4,8 @@ The items form a BM25 inverted index, which is small next to the corpus and goes
 Every passage of every text is a query against it. An item's score is the share of its own BM25
 weight that the passage covers, so one threshold serves all items. As in block-max WAND, upper
 bounds decide what is scored: a block of items is skipped unless its largest weights for the
-passage's words add up to the threshold, a test made for all passages of a text at once. All items above the threshold are retrieved; whether question
-and answer really occur is then checked on runs of words.
+passage's words add up to the threshold, a test made for many passages at once. All items above the
+threshold are retrieved; whether question and answer really occur is then checked on runs of words.
 """
 
 from collections.abc import Iterator
@@ -25,7 +25,8 @@ K1, B = 1.2, 0.75
 THRESHOLD = 0.6
 OVERLAP = 0.8
 BLOCK = 4
-ITEMS_PER_INDEX = 8_192
+ITEMS_PER_INDEX = 65_536
+SLICE = 1 << 20  # bounds that are held at once, whatever a text's length
 
 LEAKS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, first_word long"
 LEAKS_ARROW = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), *((n, pa.float64()) for n in ("score", "question_overlap", "answer_overlap")), ("first_word", pa.int64())])
@@ -43,9 +44,9 @@ class TestItemIndex:
 
     __test__ = False  # not a test case itself
 
-    def __init__(self, rows: list[Row]):
+    def __init__(self, rows: list[Row], least_words: int = 1):
         found = [Item(r["item_id"], word_hashes(r["question"]), word_hashes(r["answer"])) for r in rows]
-        self.items = [i for i in found if len(i.question) + len(i.answer) >= SHINGLE_WORDS]
+        self.items = [i for i in found if len(i.question) + len(i.answer) >= least_words]
         lengths = np.array([len(i.question) + len(i.answer) for i in self.items])
         self.stride = int(lengths.max(initial=1))
         counted = [np.unique(np.concatenate([i.question, i.answer]), return_counts=True) for i in self.items]
@@ -71,6 +72,24 @@ class TestItemIndex:
         sizes = first[words + 1] - first[words]
         return np.repeat(first[words] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
+    def _promising(self, part: np.ndarray, known: np.ndarray) -> Iterator[int]:
+        """Passages, each of a half and the next, in which the bound of some block reaches the threshold.
+
+        ``known`` are the words of each half ``part``, in its order. As many halves are taken at
+        once as have ``SLICE`` bounds together, so memory does not grow with the text.
+        """
+        blocks = len(self.items) // BLOCK + 1
+        sizes = self.block_first[known + 1] - self.block_first[known]
+        halves = int(part.max(initial=-1)) + 1
+        slices = np.cumsum(np.bincount(part, sizes, halves) + blocks) // SLICE
+        edges = np.flatnonzero(np.diff(slices, prepend=-1, append=-1))
+        for first, end in zip(edges, edges[1:]):
+            inside = slice(*np.searchsorted(part, [first, end + 1]))  # the last passage needs the half after it
+            entries = self._lists(known[inside], self.block_first)
+            cell = np.repeat((part[inside] - first) * blocks, sizes[inside]) + self.block[entries]
+            bounds = np.bincount(cell, self.block_most[entries], (end - first + 1) * blocks).reshape(-1, blocks)
+            yield from first + np.flatnonzero((bounds[:-1] + bounds[1:]).max(axis=1) >= THRESHOLD)
+
     def retrieve(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All items, and their scores, of which the distinct ``words`` cover the threshold."""
         places = self._lists(words, self.block_first)
@@ -90,17 +109,14 @@ class TestItemIndex:
         occurrence of an item lies in one of them whole.
         """
         hashes = word_hashes(text)
-        if not self.items or len(hashes) < SHINGLE_WORDS:
+        if not self.items or not len(hashes):
             return
         known = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         places = np.flatnonzero(self.words[known] == hashes)
         # Each word counts once in each half of a passage.
         part, known = np.divmod(np.unique(places // self.stride * len(self.words) + known[places]), len(self.words))
-        blocks, entries = len(self.items) // BLOCK + 1, self._lists(known, self.block_first)
-        half = np.repeat(part, self.block_first[known + 1] - self.block_first[known]) * blocks
-        bounds = np.bincount(half + self.block[entries], self.block_most[entries], (part.max(initial=0) + 2) * blocks).reshape(-1, blocks)
         best = {}
-        for passage in np.flatnonzero((bounds[:-1] + bounds[1:]).max(axis=1) >= THRESHOLD):
+        for passage in self._promising(part, known):
             inside = slice(*np.searchsorted(part, [passage, passage + 2]))
             items, scores = self.retrieve(np.unique(known[inside]))
             start = passage * self.stride
@@ -121,23 +137,24 @@ def _overlap(part: np.ndarray, window: np.ndarray) -> float:
     return float(np.isin(shingles(part, size), shingles(window, size)).mean())
 
 
-def indexes(items: DataFrame) -> Iterator[TestItemIndex]:
+def indexes(items: DataFrame, least_words: int = 1) -> Iterator[TestItemIndex]:
     """Indexes over all items (``item_id, question, answer``), each of a bounded number of them.
 
-    Items are dealt to indexes by hash; a test set of up to 8,192 items needs one. Items of
-    fewer than five words, question and answer together, can't be told from chance and are left
+    Items are dealt to indexes by hash; a test set of up to 65,536 items needs one, and so one scan
+    of the texts. Items of fewer words than ``least_words``, question and answer together, are left
     out. A null answer is taken as found.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "question", "answer")
     parts = -(-items.count() // ITEMS_PER_INDEX)
     for part in range(parts):
-        yield TestItemIndex(items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == part).collect())
+        yield TestItemIndex(items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == part).collect(), least_words)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document and item that it holds, with score and overlaps.
 
-    Null and empty texts hold none; rows that repeat an id are searched each.
+    Parts of fewer than five words must occur as one run. Null and empty texts hold no item, items
+    without words are held by none, and rows that repeat an id are searched each.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -162,8 +179,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     return found
 
 
-def holds_item(text: Column, items: DataFrame) -> Column:
-    """Whether a text holds any item, for use in a filter."""
+def holds_item(text: Column, items: DataFrame, least_words: int = SHINGLE_WORDS) -> Column:
+    """Whether a text holds any item, for use in a filter.
+
+    Ordinary texts hold shorter items, such as a single word, by chance, so these don't count here.
+    """
 
     def held_by(index: TestItemIndex) -> Column:
         shared = items.sparkSession.sparkContext.broadcast(index)
@@ -174,4 +194,4 @@ def holds_item(text: Column, items: DataFrame) -> Column:
 
         return any_leak(text)
 
-    return reduce(or_, map(held_by, indexes(items)), F.lit(False))
+    return reduce(or_, map(held_by, indexes(items, least_words)), F.lit(False))
