@@ -50,6 +50,13 @@ def test_odd_and_empty_tables(spark, tables, name, stage):
     assert stage(spark, frame(spark, []), tables).count() == 0
 
 
+def test_one_of_several_near_copies_without_ids_stays(spark, tables):
+    other = " ".join(f"second{i}" for i in range(300))
+    rows = [(None, LONG), (None, LONG.replace("word55", "other")), (None, LONG), (None, other), (None, other.replace("second7 ", "x ")), (None, "a text that stands alone here")]
+    kept = dict(corpus_pipeline.STAGES)["near copies"](spark, frame(spark, rows), tables).collect()
+    assert sorted(r.text[:5] for r in kept) == ["a tex", "secon", "word0"]
+
+
 def test_the_whole_pipeline(spark, tables):
     packed = corpus_pipeline.run(spark, tables)
     assert packed.where("length <= 0 OR sequence_length > 1024").count() == 0

@@ -350,13 +350,14 @@ def _compare_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: ``id, class_id, class_size, n_links, node``.
+    """One row per document: ``id, class_id, class_size, n_links, node, class_node``.
 
     ``n_links`` counts the other documents with a similarity of 0.8 or more. Documents joined by
     links, directly or through others, form a class, named by its smallest id. Texts without words
     (null, empty, punctuation) are linked to nothing. Rows that repeat an id or have none are
     documents of their own; equal texts are always linked. An empty table gives no rows.
-    ``node`` is equal for texts with equal sets of word runs.
+    ``node`` is equal for texts with equal sets of word runs; ``class_node`` is that of the class's
+    smallest id, or the smallest one if no document of the class has an id.
     """
     spark = docs.sparkSession
     signed, _ = stage(spark, signatures(docs, id_column, text_column), "near-signatures")
@@ -373,12 +374,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     exact = components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     found = copies.join(exact, "node", "left").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classes = found.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size"))
-    found = found.join(classes, "root").select("node", "class_id", "class_size", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    classes = found.groupBy("root").agg(F.min(F.struct(F.col("least").isNull().alias("unnamed"), "least", "node")).alias("first"), F.sum("copies").alias("class_size"))
+    found = found.join(classes, "root").select("node", F.col("first.least").alias("class_id"), F.col("first.node").alias("class_node"), "class_size", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return signed.join(found, "node", "left").select(
         "id",
         F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "node",
+        "class_node",
     )
