@@ -51,10 +51,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each class of near duplicates.
 
-    Texts without words are in no class and stay.
+    If no document of a class has an id, one of them stays all the same. Texts without words are in no class and stay.
     """
     found = near_duplicates.near_duplicates(docs).where("class_size > 1")
-    members = found.select("id", F.col("node").alias("text_key"), (~F.col("id").eqNullSafe(F.col("class_id"))).alias("surplus"))
+    members = found.select("id", F.col("node").alias("text_key"), (~F.col("id").eqNullSafe(F.col("class_id")) | (F.col("node") != F.col("class_node"))).alias("surplus"))
     path = new_workspace(spark, "near-members")
     members.write.parquet(path)
     return _without_surplus(docs, spark.read.schema(members.schema).parquet(path), near_duplicates.node_column(F.col("text")))
