@@ -12,7 +12,7 @@ from tripflow.plans.bronze import load_bronze, save_bronze_marks
 from tripflow.plans.gold import refresh_gold
 from tripflow.plans.silver import load_silver
 from tripflow.queries import jobs
-from tripflow.schemas import BRONZE_SCHEMA, LOG_SCHEMA
+from tripflow.schemas import BRONZE_SCHEMA, GOLD_STAGE, LOG_SCHEMA, SILVER_STAGE
 from tripflow.sources.stores import Lake, SilverStore, list_folders, next_version
 
 NAN = float("nan")
@@ -123,3 +123,19 @@ def test_history_lists_every_saved_mark(spark, lake):
     bronze = spark.createDataFrame([(i * 3, payload(1), 0, i, 1) for i in range(1, 26)], BRONZE_SCHEMA)
     load_silver(spark, bronze, lake.silver, lake.progress, page_size=10)
     assert [m["last_processed_id"] for m in lake.progress.history("silver")] == [30, 60, 75]
+
+
+@pytest.mark.parametrize("page", [50_000, 700])
+def test_every_page_saves_its_mark(spark, sf0001, monkeypatch, page):
+    monkeypatch.setattr(jobs, "PAGE_SIZE", page)
+    read = lambda name: duckdb.sql(f"SELECT * FROM '{sf0001}/{name}.parquet'")
+    marks = {n: m or 0 for n, m in read("progress_marks").project("pipeline_name, last_processed_id").fetchall()}
+    expected = []
+    for stage, name, source in (("silver", SILVER_STAGE, "ride_bronze"), ("gold", GOLD_STAGE, "ride_silver")):
+        start = marks.get(name, 0)
+        ids = sorted({i for (i,) in read(source).project("id").fetchall() if i is not None and i > start})
+        groups = {}
+        for place, i in enumerate(ids):
+            groups.setdefault(place // page if stage == "silver" else (i - start - 1) // page, []).append(i)
+        expected += [(stage, step, len(g), g[-1]) for step, g in enumerate(groups.values(), 1)]
+    assert expected and sorted(map(tuple, jobs.silver_mark_history(spark, sf0001).collect())) == sorted(expected)

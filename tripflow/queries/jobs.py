@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from tripflow.functions import bytes_to_text, parse_json, parse_timestamp
 from tripflow.operators.envelopes import to_keyed
+from tripflow.operators.ids import id_range
 from tripflow.operators.log import bronze_marks, log_bounds, read_ranges, retention_gaps
 from tripflow.operators.publish import to_messages
 from tripflow.operators.summaries import daily_summary
@@ -24,6 +25,8 @@ from tripflow.queries.tables import seeded_lake, table
 from tripflow.schemas import (
     BRONZE_COLUMNS,
     GOLD_COLUMNS,
+    GOLD_STAGE,
+    SILVER_STAGE,
     SILVER_TRIP_COLUMNS,
     TRIP_FILE_FIELDS,
     TRIP_FILE_SCHEMA,
@@ -144,6 +147,30 @@ def gold_id_batches(spark: SparkSession, root: str) -> DataFrame:
     return _gold_refresh(spark, root, PAGE_SIZE, "gold-batches")
 
 
+def silver_mark_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every mark that a paged silver load and a batched gold refresh save, with the ids it covers.
+
+    Shows that no page is left without a mark, so a job that is stopped repeats one page at most.
+    """
+    lake = seeded_lake(spark, root, "mark-history", bronze=True, silver=True, gold=True)
+    silver = table(spark, root, "ride_silver")
+    runs = {
+        GOLD_STAGE: ("gold", silver, lambda: refresh_gold(spark, silver, lake.gold, lake.progress, PAGE_SIZE)),
+        SILVER_STAGE: ("silver", lake.bronze.read(), lambda: load_silver(spark, lake.bronze.read(), lake.silver, lake.progress, PAGE_SIZE)),
+    }
+    found = spark.createDataFrame([], "stage string, step int, row_count long, mark long")
+    for name, (stage_name, source, run) in runs.items():
+        mark = lake.progress.id_mark(name)
+        given = len({m["step"] for m in lake.progress.history(name)})
+        run()
+        saved = [m for m in lake.progress.history(name) if m["step"] >= given and m["pipeline_name"] == name and m["log_partition"] is None]
+        for step, after in enumerate(saved, 1):
+            ids = id_range(source, mark, after["last_processed_id"])
+            mark = after["last_processed_id"]
+            found = found.union(ids.agg(F.lit(stage_name), F.lit(step), F.countDistinct("id"), F.lit(mark).cast("long")))
+    return found
+
+
 def upsert_daily_gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold after upserting the daily summary of all silver rows."""
     lake = seeded_lake(spark, root, "gold-upsert", gold=True, progress=False)
