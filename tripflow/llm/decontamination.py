@@ -81,10 +81,12 @@ class TestItemIndex:
         blocks = len(self.items) // BLOCK + 1
         sizes = self.block_first[known + 1] - self.block_first[known]
         halves = int(part.max(initial=-1)) + 1
-        slices = np.cumsum(np.bincount(part, sizes, halves) + blocks) // SLICE
-        edges = np.flatnonzero(np.diff(slices, prepend=-1, append=-1))
+        edges = [0, halves]
+        if sizes.sum() + halves * blocks > SLICE:
+            slices = np.cumsum(np.bincount(part, sizes, halves) + blocks) // SLICE
+            edges = np.flatnonzero(np.diff(slices, prepend=-1, append=-1))
         for first, end in zip(edges, edges[1:]):
-            inside = slice(*np.searchsorted(part, [first, end + 1]))  # the last passage needs the half after it
+            inside = slice(*part.searchsorted([first, end + 1]))  # the last passage needs the half after it
             entries = self._lists(known[inside], self.block_first)
             cell = np.repeat((part[inside] - first) * blocks, sizes[inside]) + self.block[entries]
             bounds = np.bincount(cell, self.block_most[entries], (end - first + 1) * blocks).reshape(-1, blocks)
