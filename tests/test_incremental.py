@@ -9,7 +9,7 @@ from tripflow.operators.summaries import daily_summary
 from tripflow.plans.gold import refresh_gold
 from tripflow.plans.silver import load_silver
 from tripflow.schemas import BRONZE_SCHEMA
-from tripflow.sources.stores import Lake
+from tripflow.sources.stores import Lake, SilverStore
 
 
 def _bronze(spark, ids, day_of=lambda i: 1 + i % 5):
@@ -121,3 +121,19 @@ def test_page_upper_id_matches_sorting(spark):
         above = [i for i in ids if i > after]
         want = above[min(size, len(above)) - 1] if above else None
         assert page_upper_id(df, after, size) == want
+
+
+def test_pages_do_not_read_the_tables_again(spark, lake, monkeypatch):
+    reads, read = [], SilverStore.read
+    monkeypatch.setattr(SilverStore, "read", lambda store: reads.append(store) or read(store))
+    ids = list(range(1, 40)) + list(range(100_000, 100_030))
+    load = load_silver(spark, _bronze(spark, ids), lake.silver, lake.progress, page_size=10)
+    assert load.pages == [(0, 10), (10, 20), (20, 30), (30, 100_000), (100_000, 100_010), (100_010, 100_020), (100_020, 100_030)]
+    assert len(reads) == 1
+
+
+def test_paged_rerun_after_a_stop_saves_every_mark_and_repeats_nothing(spark, lake):
+    load_silver(spark, _bronze(spark, range(1, 25)), lake.silver, lake.progress, save_marks=False)
+    again = load_silver(spark, _bronze(spark, range(1, 40)), lake.silver, lake.progress, page_size=10)
+    assert again.pages == [(0, 10), (10, 20), (20, 30), (30, 40)] and again.rows_written == 15
+    assert sorted(r.bronze_id for r in lake.silver.read().collect()) == list(range(1, 41))
