@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tripflow.operators.ids import count_between
 from tripflow.operators.summaries import daily_summary
+from tripflow.plans import gold as gold_plans
 from tripflow.plans.gold import refresh_gold
 from tripflow.plans.silver import load_silver
 from tripflow.schemas import BRONZE_SCHEMA
@@ -137,3 +139,21 @@ def test_paged_rerun_after_a_stop_saves_every_mark_and_repeats_nothing(spark, la
     again = load_silver(spark, _bronze(spark, range(1, 40)), lake.silver, lake.progress, page_size=10)
     assert again.pages == [(0, 10), (10, 20), (20, 30), (30, 40)] and again.rows_written == 15
     assert sorted(r.bronze_id for r in lake.silver.read().collect()) == list(range(1, 41))
+
+
+def test_gold_ranges_share_one_summary(spark, lake, monkeypatch):
+    summaries = []
+    monkeypatch.setattr(gold_plans, "daily_summary", lambda *a: summaries.append(a) or daily_summary(*a))
+    load_silver(spark, _bronze(spark, range(1, 35)), lake.silver, lake.progress)
+    silver = lake.silver.read().where("id NOT BETWEEN 11 AND 20")
+    r = refresh_gold(spark, silver, lake.gold, lake.progress, batch_ids=10)
+    assert r.ranges == [(0, 10), (20, 30), (30, 35)] and r.days == 14 and len(summaries) == 1
+    assert [m["last_processed_id"] for m in lake.progress.history("gold")] == [10, 30, 35]
+    assert _gold(lake) == {x.trip_date: tuple(x)[1:] for x in daily_summary(silver).collect()}
+
+
+def test_ids_between_marks_are_counted_in_one_pass(spark):
+    df = spark.createDataFrame([(i,) for i in (3, 5, 5, 6, 9, 10, 11, 40, 41)], "id long")
+    counts = count_between(df, 3, [6, 8, 10, 40])
+    assert sorted(map(tuple, counts.collect())) == [(1, 2), (3, 2), (4, 2)]
+    assert count_between(df, 3, []).count() == 0
