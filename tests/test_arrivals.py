@@ -6,14 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import expected as ref
+from tripflow.operators.ids import commit_ids, reserve_ids
 from tripflow.operators.log import bronze_marks, log_bounds, read_ranges, retention_gaps
 from tripflow.plans import files as file_plans
 from tripflow.plans.bronze import load_bronze, plan_load, save_bronze_marks
+from tripflow.plans.flow import run_medallion
+from tripflow.plans.repair import remove_double_loads
 from tripflow.queries import reports
 from tripflow.queries.tables import table
-from tripflow.schemas import BRONZE_SCHEMA, LOG_SCHEMA, PROGRESS_SCHEMA
+from tripflow.schemas import BRONZE_SCHEMA, LOG_SCHEMA, PROGRESS_SCHEMA, SILVER_IDS
+from tripflow.session import stage
 from tripflow.sources.log import LogSource, range_options, read_log
-from tripflow.sources.stores import Lake
+from tripflow.sources.stores import Lake, SilverStore
 from tripflow.streaming.streams import follow_daily_summary
 
 
@@ -47,6 +51,36 @@ def test_files_are_published_once_even_after_a_stop(spark, lake, sf0001, monkeyp
     assert read_log(spark, log).select("key").distinct().count() == read_log(spark, log).count() == want
 
 
+def test_a_load_does_not_read_the_silver_files_of_earlier_ones(spark, lake, monkeypatch):
+    files, read = [], SilverStore.read
+
+    def counted(*args, **kwargs):
+        rows = read(*args, **kwargs)
+        files[-1] += len(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(SilverStore, "read", counted)
+    for n in range(1, 5):
+        files.append(0)
+        gold = run_medallion(spark, log_rows(spark, [(0, offset) for offset in range(10 * n)]), lake)
+        assert [r.total_trips for r in gold.collect()] == [10 * n]
+    assert files[3] == files[1]
+
+
+def test_gold_goes_on_from_corrected_trips(spark, lake):
+    run_medallion(spark, log_rows(spark, [(0, offset) for offset in range(10)]), lake)
+    copies = lake.silver.read().where("kafka_offset < 3")
+    base = reserve_ids(lake.progress, SILVER_IDS, copies, 10)  # a load whose rows come a second time
+    lake.silver.append(stage(spark, copies.withColumn("id", F.col("id") + F.lit(base)), "copies")[0])
+    commit_ids(lake.progress, SILVER_IDS, base + 10)
+    refreshed = run_medallion(spark, log_rows(spark, [(0, offset) for offset in range(11)]), lake)
+    assert [r.total_trips for r in refreshed.collect()] == [14]
+    remove_double_loads(spark, lake.silver, lake.gold)
+    assert [r.total_trips for r in lake.gold.read().collect()] == [11]
+    refreshed = run_medallion(spark, log_rows(spark, [(0, offset) for offset in range(12)]), lake)
+    assert [r.total_trips for r in refreshed.collect()] == [12]
+
+
 def test_running_summary_starts_empty_and_resumes_after_a_stop(spark, lake):
     log, checkpoint = LogSource(path=f"{lake.root}/topic"), f"{lake.root}/_checkpoints"
     running = follow_daily_summary(spark, log, lake, checkpoint, "1 second")
